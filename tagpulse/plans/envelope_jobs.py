@@ -64,3 +64,9 @@ def envelope_preview(spark: SparkSession, folder: str) -> DataFrame:
     texts = env.envelope_text(_envelopes(spark, folder))
     order = [F.col("ts").asc(), F.col("text").asc_nulls_first()]
     return first_per_pane(texts, "ts", SLIDE, order).select("pane_end_s", "rn", "text")
+
+
+def envelope_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The collector-event job's printed report: header and top-ten lines per horizon and tick."""
+    from tagpulse.plans.reports import trend_report_lines
+    return trend_report_lines(env.envelope_text(_envelopes(spark, folder)), "ts", tr.HORIZONS, SLIDE)

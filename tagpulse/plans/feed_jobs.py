@@ -38,3 +38,9 @@ def tracked_feed_statuses(spark: SparkSession, folder: str) -> DataFrame:
 def status_feed_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Live-feed trend job: tracked statuses' top ten over 60 s and 10 s per 5-second tick."""
     return tr.trends(tracked_feed_statuses(spark, folder), "received_at", tr.HORIZONS, 5)
+
+
+def status_feed_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The live-feed job's printed report: header and top-ten lines per horizon and 5-second tick."""
+    from tagpulse.plans.reports import trend_report_lines
+    return trend_report_lines(tracked_feed_statuses(spark, folder), "received_at", tr.HORIZONS, 5)

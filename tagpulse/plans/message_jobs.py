@@ -104,8 +104,18 @@ def consumer_group_trends(spark: SparkSession, folder: str) -> DataFrame:
     return tr.trends(_values(records), "timestamp", tr.HORIZONS, SLIDE)
 
 
+CONSUMER_GROUP_VOLUME_SQL = """
+WITH panes AS (SELECT epoch_us("timestamp") // 2000000 AS pane FROM messages
+               WHERE topic IN ('posts.tracked', 'posts.tracked.eu')),
+bounds AS (SELECT min(pane) AS lo, max(pane) AS hi FROM panes),
+spine AS (SELECT unnest(range(lo, hi + 1)) AS pane FROM bounds),
+counts AS (SELECT pane, count(*) AS n FROM panes GROUP BY pane)
+SELECT (pane + 1) * 2 AS window_end_s, coalesce(n, 0) AS n FROM spine LEFT JOIN counts USING (pane)
+"""
+
+
 def consumer_group_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """Records per 2-second tick on the subscribed topics, zero ticks included."""
+    """The consumer-group job's volume line: records per 2-second tick on the subscribed topics, zeros included."""
     records = msg.subscribe(_messages(spark, folder), SUBSCRIBED)
     return volume(records.select("timestamp"), "timestamp", SLIDE)
 

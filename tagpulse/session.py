@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes; callers on a cluster keep their own sizing.
+# Settings for sessions this module builds (local runs and tests).  On a
+# cluster the jobs run in the cluster's session with its own sizing; none of
+# them is needed for correct results.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Pane and window counts are small in bytes but costly per row (each is
+    # copied into W / slide windows); do not coalesce them into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
 }

@@ -35,6 +35,7 @@ CASES = [
     (envelope_jobs.envelope_volume_report, envelope_jobs.ENVELOPE_VOLUME_REPORT_SQL),
     (message_jobs.message_volume, message_jobs.MESSAGE_VOLUME_SQL),
     (message_jobs.message_volume_report, message_jobs.MESSAGE_VOLUME_REPORT_SQL),
+    (message_jobs.consumer_group_volume, message_jobs.CONSUMER_GROUP_VOLUME_SQL),
     (event_jobs.event_posts, event_jobs.EVENT_POSTS_SQL),
     (event_jobs.event_posts_top_tags_60s, event_jobs.EVENT_POSTS_TOP_TAGS_60S_SQL),
 ]
