@@ -261,7 +261,9 @@ DEDUP_STATUS_TRENDS_SQL = _trends_sql(FIRST_DELIVERY_TAGS_CTE, 5)
 
 def dedup_status_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Trend top ten over 60 s and 10 s counting every status once, at its first delivery."""
-    return tr.trends(first_delivery(_statuses(spark, folder)), "ingested_at", tr.HORIZONS, SLIDE)
+    # Only the columns the count reads travel through the deduplication shuffle.
+    firsts = first_delivery(_statuses(spark, folder).select("post_id", "ingested_at", "text"))
+    return tr.trends(firsts, "ingested_at", tr.HORIZONS, SLIDE)
 
 
 EVENT_TIME_TAGS_CTE = """firsts AS (
@@ -278,7 +280,8 @@ EVENT_TIME_TOP_TAGS_60S_SQL = _top_sql(EVENT_TIME_TAGS_CTE, 60, 5)
 
 def event_time_top_tags_60s(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten over 60 s by posting time, each status once; late arrivals count where they were posted."""
-    return tr.top_tags(first_delivery(_statuses(spark, folder)), "created_at", 60, SLIDE)
+    firsts = first_delivery(_statuses(spark, folder).select("post_id", "ingested_at", "text", "created_at"))
+    return tr.top_tags(firsts, "created_at", 60, SLIDE)
 
 
 # ---------------------------------------------------------------- approximate answers for very many tags

@@ -15,6 +15,11 @@ DEFAULT_CONF = {
     # copied into W / slide windows); do not coalesce them into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming window state lives in RocksDB: off-heap, spills to local disk,
+    # and checkpoints only the changes of each batch.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
