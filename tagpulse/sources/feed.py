@@ -6,9 +6,12 @@ exactly one of three outputs:
 * statuses - objects whose ``kind`` is the string ``status``;
 * notices  - objects whose ``kind`` is any other string (deletions, rate
   limits, geo scrubs, stalls); they are recorded and never change a count;
-* rejects  - everything else: broken or truncated JSON, non-objects, a
-  missing, null or non-string ``kind``, or fields of the wrong JSON type.
-  They are quarantined for inspection instead of failing the job.
+* rejects  - everything else: broken or truncated JSON, non-objects, or a
+  missing, null or non-string ``kind``.  They are quarantined for
+  inspection instead of failing the job.
+
+A field of the wrong JSON type (say a quoted ``post_id``) does not reject the
+line; that field alone reads as null.
 """
 
 from __future__ import annotations
@@ -40,7 +43,11 @@ def parse_feed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     parsed = lines.withColumn("rec", rec)
     kind_is_string = F.schema_of_variant(F.col("rec.kind")) == F.lit("STRING")
     kind = F.variant_get(F.col("rec.kind"), "$", "string")
-    readable = F.col("rec").isNotNull() & F.col("rec._unreadable").isNull()
+    # The parser flags both broken JSON and fields of the wrong type; only the
+    # rare flagged line is parsed again to tell a valid object from broken text.
+    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json(F.col(line_col))).startswith("OBJECT"),
+                           F.lit(False))
+    readable = F.col("rec").isNotNull() & (F.col("rec._unreadable").isNull() | is_object)
     route = (F.when(~readable | F.col("rec.kind").isNull() | ~F.coalesce(kind_is_string, F.lit(False)),
                     F.lit("reject"))
              .when(kind == F.lit("status"), F.lit("status"))

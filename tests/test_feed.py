@@ -19,6 +19,7 @@ LINES = [
     '{"kind": null}',
     '{"kind": 5}',
     '',
+    '{"kind": "delete", "status_id": "abc"}',
 ]
 
 
@@ -32,7 +33,7 @@ def test_every_line_goes_to_exactly_one_route(spark):
     lines = _lines(spark)
     s, n, r = (feed.feed_statuses(lines).count(), feed.feed_notices(lines).count(),
                feed.feed_rejects(lines).count())
-    assert (s, n, r) == (3, 4, 7)
+    assert (s, n, r) == (3, 5, 7)
 
 
 def test_status_fields(spark):
@@ -45,8 +46,10 @@ def test_status_fields(spark):
 
 
 def test_notice_payloads(spark):
-    rows = {r["kind"]: r for r in feed.feed_notices(_lines(spark)).collect()}
-    assert rows["delete"]["status_id"] == 9
+    notices = feed.feed_notices(_lines(spark)).collect()
+    deletes = sorted((r["status_id"] is None, r["status_id"]) for r in notices if r["kind"] == "delete")
+    assert deletes == [(False, 9), (True, None)]
+    rows = {r["kind"]: r for r in notices}
     assert rows["limit"]["limited"] == 12
     assert rows["scrub_geo"]["user_id"] == 6 and rows["scrub_geo"]["up_to_status_id"] == 77
     assert rows["stall"]["message"] == "falling behind"
