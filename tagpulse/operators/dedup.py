@@ -33,3 +33,21 @@ def merge_deliveries(table: DataFrame, new: DataFrame, **kw) -> DataFrame:
     merging batch by batch gives the same table as one pass over all rows.
     """
     return first_delivery(table.unionByName(new), **kw)
+
+
+def merge_into_versions(spark, root: str, new: DataFrame, version: int, **kw) -> str:
+    """Merge ``new`` deliveries into version ``version`` of a first-delivery table under ``root``.
+
+    Versions are folders ``root/v=<n>``; version 0 is an empty table.  The
+    merged table is written as version ``version + 1`` and its path returned,
+    so a reader of the previous version is never disturbed and a failed merge
+    leaves the previous version intact.
+    """
+    nxt = f"{root.rstrip('/')}/v={version + 1}"
+    if version == 0:
+        merged = first_delivery(new, **kw)
+    else:
+        current = spark.read.schema(new.schema).parquet(f"{root.rstrip('/')}/v={version}")
+        merged = merge_deliveries(current, new, **kw)
+    merged.write.mode("overwrite").parquet(nxt)
+    return nxt

@@ -83,3 +83,15 @@ def tick_totals(posts: DataFrame, time_col: str, horizons: Sequence[int] = HORIZ
             .select("horizon_s", "window_end_s",
                     F.coalesce("occurrences", F.lit(0)).cast("long").alias("occurrences"),
                     F.coalesce("distinct_tags", F.lit(0)).cast("long").alias("distinct_tags")))
+
+
+def write_top(top: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Store top rows per tick as a table, one folder per horizon when the rows carry one.
+
+    With dynamic partition overwrite a rerun replaces only the horizons it
+    produced.
+    """
+    writer = top.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    if "horizon_s" in top.columns:
+        writer = writer.partitionBy("horizon_s")
+    writer.parquet(path)

@@ -90,3 +90,35 @@ def feed_rejects(lines: DataFrame) -> DataFrame:
 def write_quarantine(lines: DataFrame, path: str) -> None:
     """Append rejected lines to a quarantine table for later inspection."""
     feed_rejects(lines).write.mode("append").parquet(path)
+
+
+def land_feed(lines: DataFrame, path: str, mode: str = "append") -> None:
+    """Parse feed lines once and land every line under ``path/route=<status|notice|reject>``.
+
+    One scan and one parse feed all three outputs; each route folder is then
+    a table of its own (see ``read_landed_route``).  Rejected lines keep
+    their raw text for inspection.
+    """
+    parsed = parse_feed(lines)
+    out = parsed.select(
+        "route", "kind", "file_name", "received_at",
+        F.when(F.col("route") == "reject", F.col("line")).alias("line"),
+        F.col("rec.post_id").alias("post_id"), F.col("rec.user_id").alias("user_id"),
+        _utc_timestamp(F.col("rec.ts")).alias("ts"), F.col("rec.text").alias("text"),
+        F.col("rec.hashtags").alias("hashtags"), F.col("rec.status_id").alias("status_id"),
+        F.col("rec.limited").alias("limited"), F.col("rec.up_to_status_id").alias("up_to_status_id"),
+        F.col("rec.message").alias("message"))
+    out.write.mode(mode).partitionBy("route").parquet(path)
+
+
+_ROUTE_COLUMNS = {
+    "status": ["post_id", "user_id", "ts", "text", "hashtags", "received_at", "file_name"],
+    "notice": ["kind", "status_id", "limited", "user_id", "up_to_status_id", "message", "received_at"],
+    "reject": ["file_name", "received_at", "line"],
+}
+
+
+def read_landed_route(spark, path: str, route: str) -> DataFrame:
+    """One route of a landed feed, with the columns of feed_statuses, feed_notices or feed_rejects."""
+    return (spark.read.parquet(path).where(F.col("route") == route)
+            .select(*_ROUTE_COLUMNS[route]))
