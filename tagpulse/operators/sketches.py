@@ -27,7 +27,7 @@ TOP_K_ITEMS = 10000
 
 def _window_shifts(horizon_s: int, slide_s: int):
     validate_horizons([horizon_s], slide_s)
-    return F.array(*[F.lit(j * slide_s).cast("long") for j in range(horizon_s // slide_s)])
+    return F.expr("array(" + ", ".join(f"{int(j * slide_s)}L" for j in range(horizon_s // slide_s)) + ")")
 
 
 def approx_distinct_per_window(tags: DataFrame, time_col: str, horizon_s: int, slide_s: int,

@@ -26,11 +26,13 @@ def pane_counts(tags: DataFrame, time_col: str, slide_s: int, tag: str = "tag")
 
 
 def _offsets(horizons: Sequence[int], slide_s: int):
-    """(horizon_s, shift_s) pairs: a pane ending at P counts in windows ending P + shift."""
-    return F.array(*[
-        F.struct(F.lit(h).cast("long").alias("horizon_s"), F.lit(j * slide_s).cast("long").alias("shift_s"))
-        for h in horizons for j in range(h // slide_s)
-    ])
+    """(horizon_s, shift_s) pairs: a pane ending at P counts in windows ending P + shift.
+
+    Written as one SQL literal so building the plan costs one call, not one per pair.
+    """
+    pairs = ", ".join(f"named_struct('horizon_s', {int(h)}L, 'shift_s', {int(j * slide_s)}L)"
+                      for h in horizons for j in range(h // slide_s))
+    return F.expr(f"array({pairs})")
 
 
 def window_counts(panes: DataFrame, horizons: Sequence[int], slide_s: int) -> DataFrame:
