@@ -35,6 +35,26 @@ def _matches_any(post_words: Column, phrases: list[list[str]]) -> Column:
     return F.exists(literal, lambda p: F.forall(p, lambda w: F.array_contains(post_words, w)))
 
 
+def _inline_condition(lists: list[list[str]], text: str) -> Column:
+    # Bind the post's words once per row: the lambda receives them as ``ws``.
+    bound = F.transform(F.array(keyword_words(text)), lambda ws: _matches_any(ws, lists))
+    return F.coalesce(F.element_at(bound, 1), F.lit(False))
+
+
+def track_condition(keywords: DataFrame, text: str = "text") -> Column | None:
+    """The track filter as one column expression, or None when every post is kept.
+
+    For streams: the keyword list is read once, when the query is defined.
+    Raises when the list is too long to inline; batch jobs then use ``track``.
+    """
+    sample = active_phrases(keywords).limit(INLINE_PHRASES + 1).collect()
+    if not sample:
+        return None
+    if len(sample) > INLINE_PHRASES:
+        raise ValueError(f"more than {INLINE_PHRASES} tracked phrases; filter with track() in batch")
+    return _inline_condition([list(r["phrase_words"]) for r in sample], text)
+
+
 def track(posts: DataFrame, keywords: DataFrame, text: str = "text") -> DataFrame:
     """Posts whose words contain all words of at least one active phrase."""
     phrases = active_phrases(keywords)
@@ -42,10 +62,7 @@ def track(posts: DataFrame, keywords: DataFrame, text: str = "text") -> DataFram
     if not sample:
         return posts
     if len(sample) <= INLINE_PHRASES:
-        lists = [list(r["phrase_words"]) for r in sample]
-        # Bind the post's words once per row: the lambda receives them as ``ws``.
-        bound = F.transform(F.array(keyword_words(text)), lambda ws: _matches_any(ws, lists))
-        return posts.where(F.coalesce(F.element_at(bound, 1), F.lit(False)))
+        return posts.where(_inline_condition([list(r["phrase_words"]) for r in sample], text))
     return _track_by_join(posts, phrases, text)
 
 
