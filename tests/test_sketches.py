@@ -1,6 +1,5 @@
 """Approximate answers stay inside their stated error against exact counts on the landed data."""
 
-from pyspark.sql import functions as F
 
 from tagpulse.plans import status_jobs, trends as tr
 from tagpulse.sources.tables import read_table
