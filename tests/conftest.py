@@ -1,15 +1,17 @@
 import os
 import tempfile
+import uuid
 
 import pytest
 
-from tagpulse.session import build_session
+from tagpulse.session import build_session, checkpoint_root
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", shuffle_partitions=8)
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
@@ -24,5 +26,8 @@ def sf01(data_root):
 
 
 @pytest.fixture()
-def scratch():
-    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+def scratch(spark):
+    """A fresh folder for one test's stream, below the session's checkpoint folder."""
+    folder = os.path.join(checkpoint_root(spark).removeprefix("file:"), f"test-{uuid.uuid4().hex[:12]}")
+    os.makedirs(folder)
+    return folder
