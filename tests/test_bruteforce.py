@@ -178,3 +178,48 @@ def test_consumer_group_and_message_tops(spark, folder):
     want60 = sorted((end, tag, n, rnk) for _, end, rnk, tag, n, _ in _trends(every, (60,), 2))
     got60 = sorted(map(tuple, message_jobs.message_top_tags_60s_2s(spark, folder).collect()))
     assert got60 == want60
+
+
+def test_previews(spark, folder):
+    env = sorted(((_us(r["ts"]), _dec(r["body"])) for r in _table(folder, "envelopes")),
+                 key=lambda r: (r[0], (r[1] is not None, (r[1] or "").encode("utf-8"))))
+    want, seen = [], {}
+    for us, text in env:
+        pane = (us // 5_000_000 + 1) * 5
+        seen[pane] = seen.get(pane, 0) + 1
+        if seen[pane] <= 10:
+            want.append((pane, seen[pane], text))
+    got = sorted(map(tuple, envelope_jobs.envelope_preview(spark, folder).collect()))
+    assert got == sorted(want)
+
+    msgs = sorted(((_us(r["timestamp"]), r["topic"], r["partition"], r["offset"], _dec(r["key"]), _dec(r["value"]))
+                   for r in _table(folder, "messages")), key=lambda r: r[:4])
+    want, seen = [], {}
+    for us, _, _, _, key, value in msgs:
+        pane = (us // 2_000_000 + 1) * 2
+        seen[pane] = seen.get(pane, 0) + 1
+        if seen[pane] <= 10:
+            want.append((pane, seen[pane], key, value))
+    got = sorted(map(tuple, message_jobs.message_preview(spark, folder).collect()), key=repr)
+    assert got == sorted(want, key=repr)
+
+
+def test_status_feed_trends(spark, folder):
+    phrases = []
+    for k in _table(folder, "keywords"):
+        if k["active"] and k["phrase"] is not None:
+            words = {w.lower() for w in WORD.findall(k["phrase"])}
+            if words:
+                phrases.append(words)
+    events = []
+    for r in _table(folder, "feed_lines"):
+        obj = _parse(r["line"])
+        if obj is None or obj["kind"] != "status":
+            continue
+        text = obj.get("text")
+        words = {w.lower() for w in WORD.findall(text)} if isinstance(text, str) else None
+        if phrases and (words is None or not any(p <= words for p in phrases)):
+            continue
+        events.append((_us(r["received_at"]), text if isinstance(text, str) else None))
+    got = sorted(map(tuple, feed_jobs.status_feed_trends(spark, folder).collect()))
+    assert got == _trends(events, (60, 10), 5)
