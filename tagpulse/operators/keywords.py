@@ -66,14 +66,26 @@ def track(posts: DataFrame, keywords: DataFrame, text: str = "text") -> DataFram
     return _track_by_join(posts, phrases, text)
 
 
+def _row_key(df: DataFrame):
+    """A 128-bit content key: equal rows share it (and match alike), different rows practically never.
+
+    Derived from the row itself, so recomputing a lost partition gives the
+    same keys, unlike a generated row id.
+    """
+    cols = [F.col(c) for c in df.columns]
+    return F.struct(F.xxhash64(*cols).alias("a"), F.xxhash64(F.lit("track"), *cols).alias("b"))
+
+
 def _track_by_join(posts: DataFrame, phrases: DataFrame, text: str) -> DataFrame:
     """Large keyword lists: count matched words per (post, phrase) with joins."""
-    keyed = posts.withColumn("_row", F.monotonically_increasing_id())
+    keyed = posts.withColumn("_row", _row_key(posts))
     phrase_ids = (phrases.withColumn("_pid", F.xxhash64("phrase_words"))
                   .select("_pid", F.size("phrase_words").alias("_need"),
                           F.explode("phrase_words").alias("_word")))
     post_words = keyed.select("_row", F.explode(F.array_distinct(keyword_words(text))).alias("_word"))
+    # Identical posts share a key, so each (post, phrase, word) hit is kept once.
     hits = (post_words.join(phrase_ids, "_word")
+            .select("_row", "_pid", "_need", "_word").distinct()
             .groupBy("_row", "_pid", "_need").agg(F.count(F.lit(1)).alias("_got"))
             .where(F.col("_got") == F.col("_need"))
             .select("_row").distinct())

@@ -20,7 +20,8 @@ def _kept(df):
     return sorted(r["text"] for r in df.collect())
 
 
-TEXTS = ["Spark rocks", "#spark!", "data is big", "sparkle", "big deal", None, "BIG   DATA", "spärk"]
+TEXTS = ["Spark rocks", "#spark!", "data is big", "sparkle", "big deal", None, "BIG   DATA", "spärk",
+         "big news", "big news"]
 
 
 def test_words_phrases_and_order(spark):
@@ -45,9 +46,17 @@ def test_no_usable_phrase_keeps_everything(spark):
 
 
 def test_join_path_matches_inline_path(spark, monkeypatch):
-    posts = _posts(spark, TEXTS)
+    # Repeated identical rows must not add up to a phrase match.
+    posts = _posts(spark, TEXTS).select("text").unionByName(_posts(spark, ["big news"]).select("text"))
     phrases = _keywords(spark, ["spark", "big data", "rocks spark", "deal"])
     inline = _kept(kw.track(posts, phrases))
     monkeypatch.setattr(kw, "INLINE_PHRASES", 1)
     joined = _kept(kw.track(posts, phrases))
     assert inline == joined == sorted(["Spark rocks", "#spark!", "data is big", "BIG   DATA", "big deal"])
+
+
+def test_repeated_posts_are_all_kept(spark, monkeypatch):
+    posts = _posts(spark, ["big data", "big data", "big"]).select("text")
+    phrases = _keywords(spark, ["big data", "x"])
+    monkeypatch.setattr(kw, "INLINE_PHRASES", 1)
+    assert _kept(kw.track(posts, phrases)) == ["big data", "big data"]
