@@ -40,13 +40,15 @@ def number_rows(df: DataFrame, order: Sequence[Column], num_partitions: int | No
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [c.asc_nulls_first() for c in order]
-    ranged = (df.repartitionByRange(n, *keys)
-              .sortWithinPartitions(*keys)
+    parted = df.repartitionByRange(n, *keys)
+    ranged = (parted.sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id()))
     # monotonically_increasing_id is (partition << 33) + row index in the partition.
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # Sizes need no sort; both branches read the same range exchange.
+    sizes = parted.select(F.spark_partition_id().alias("_part")).groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_size"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_base"))
     return (ranged.join(F.broadcast(offsets), "_part")
