@@ -15,20 +15,28 @@ DEFAULT_CONF = {
     # copied into W / slide windows); do not coalesce them into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streaming window state lives in RocksDB: off-heap, spills to local disk,
-    # and checkpoints only the changes of each batch.
+    "spark.ui.enabled": "false",
+}
+
+# For streams whose window state outgrows executor memory (very many tags):
+# RocksDB keeps state off-heap, spills to local disk and checkpoints only each
+# batch's changes.  It costs about a second per micro-batch on small state,
+# so it is opt-in.  It must be chosen before a checkpoint's first start.
+LARGE_STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "tagpulse", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "tagpulse", extra: dict | None = None,
+                  large_state: bool = False) -> SparkSession:
     """A session for local runs and tests; on a cluster use the cluster's session."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
+    if large_state:
+        conf.update(LARGE_STATE_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
