@@ -70,3 +70,17 @@ def envelope_report(spark: SparkSession, folder: str) -> DataFrame:
     """The collector-event job's printed report: header and top-ten lines per horizon and tick."""
     from tagpulse.plans.reports import trend_report_lines
     return trend_report_lines(env.envelope_text(_envelopes(spark, folder)), "ts", tr.HORIZONS, SLIDE)
+
+
+def run_envelope_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The collector-event job end to end: top rows, report lines and volume lines stored under ``out``.
+
+    Returns the stored top table.
+    """
+    from tagpulse.plans.reports import store_lines, trend_report_lines
+    texts = env.envelope_text(_envelopes(spark, folder)).select("ts", "text")
+    tr.write_top(tr.trends(texts, "ts", tr.HORIZONS, SLIDE), f"{out}/top")
+    store_lines(trend_report_lines(texts, "ts", tr.HORIZONS, SLIDE), f"{out}/report")
+    store_lines(volume_report_lines(_envelopes(spark, folder).select("ts"), "ts", SLIDE, VOLUME_LABEL),
+                f"{out}/volume")
+    return spark.read.parquet(f"{out}/top").select(*tr.TREND_COLUMNS)

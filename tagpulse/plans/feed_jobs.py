@@ -44,3 +44,20 @@ def status_feed_report(spark: SparkSession, folder: str) -> DataFrame:
     """The live-feed job's printed report: header and top-ten lines per horizon and 5-second tick."""
     from tagpulse.plans.reports import trend_report_lines
     return trend_report_lines(tracked_feed_statuses(spark, folder), "received_at", tr.HORIZONS, 5)
+
+
+def run_status_feed_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The live-feed job end to end, as a scheduled batch run would do it.
+
+    Routes every feed line once into ``out/feed`` (statuses, notices and the
+    quarantined rejects, each a folder of its own), counts the tracked
+    statuses, stores the top rows per horizon in ``out/top`` and the rendered
+    report in ``out/report``.  Returns the stored top table.
+    """
+    from tagpulse.plans.reports import store_lines, trend_report_lines
+    feed.land_feed(_lines(spark, folder), f"{out}/feed", mode="overwrite")
+    statuses = feed.read_landed_route(spark, f"{out}/feed", "status")
+    tracked = track(statuses, read_table(spark, folder, "keywords"))
+    tr.write_top(tr.trends(tracked, "received_at", tr.HORIZONS, 5), f"{out}/top")
+    store_lines(trend_report_lines(tracked, "received_at", tr.HORIZONS, 5), f"{out}/report")
+    return spark.read.parquet(f"{out}/top").select(*tr.TREND_COLUMNS)

@@ -39,3 +39,21 @@ def test_write_top_partitions_by_horizon(spark, sf01, scratch):
     stored = spark.read.parquet(path)
     assert sorted(p for p in os.listdir(path) if p.startswith("horizon_s=")) == ["horizon_s=10", "horizon_s=60"]
     assert stored.count() == status_jobs.status_trends(spark, sf01).count()
+
+
+def test_feed_job_end_to_end(spark, sf01, scratch):
+    from tagpulse.plans import feed_jobs
+    stored = feed_jobs.run_status_feed_job(spark, sf01, os.path.join(scratch, "feed_job"))
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, feed_jobs.status_feed_trends(spark, sf01).collect()))
+    rejects = feed.read_landed_route(spark, os.path.join(scratch, "feed_job", "feed"), "reject")
+    assert rejects.count() == feed_jobs.feed_rejects(spark, sf01).count()
+    report = spark.read.parquet(os.path.join(scratch, "feed_job", "report"))
+    assert report.count() == feed_jobs.status_feed_report(spark, sf01).count()
+
+
+def test_envelope_job_end_to_end(spark, sf01, scratch):
+    from tagpulse.plans import envelope_jobs
+    stored = envelope_jobs.run_envelope_job(spark, sf01, os.path.join(scratch, "env_job"))
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, envelope_jobs.envelope_trends(spark, sf01).collect()))
+    volume = spark.read.parquet(os.path.join(scratch, "env_job", "volume"))
+    assert volume.count() == envelope_jobs.envelope_volume(spark, sf01).count()
