@@ -223,3 +223,17 @@ def test_status_feed_trends(spark, folder):
         events.append((_us(r["received_at"]), text if isinstance(text, str) else None))
     got = sorted(map(tuple, feed_jobs.status_feed_trends(spark, folder).collect()))
     assert got == _trends(events, (60, 10), 5)
+
+
+def test_starting_offsets_json(spark, folder):
+    from tagpulse.sources import kafka, messages
+    from tagpulse.sources.tables import read_table
+    starts = messages.midpoint_offsets(messages.subscribe(read_table(spark, folder, "messages"),
+                                                          ["posts.tracked", "posts.replay"]))
+    spec = json.loads(kafka.starting_offsets_json(starts))
+    rows = _table(folder, "messages")
+    for topic, parts in spec.items():
+        for part, start in parts.items():
+            offs = [r["offset"] for r in rows if r["topic"] == topic and r["partition"] == int(part)]
+            assert start == (min(offs) + max(offs)) // 2
+    assert set(spec) == {"posts.tracked", "posts.replay"}
