@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagpulse.operators.ranking import first_per_pane
 from tagpulse.operators.windows import volume
 from tagpulse.plans import trends as tr
-from tagpulse.plans.reports import volume_report_lines
+from tagpulse.plans.reports import store_lines, trend_report_lines, volume_report_lines
 from tagpulse.sources import envelopes as env
 from tagpulse.sources.tables import read_table
 
@@ -68,7 +68,6 @@ def envelope_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def envelope_report(spark: SparkSession, folder: str) -> DataFrame:
     """The collector-event job's printed report: header and top-ten lines per horizon and tick."""
-    from tagpulse.plans.reports import trend_report_lines
     return trend_report_lines(env.envelope_text(_envelopes(spark, folder)), "ts", tr.HORIZONS, SLIDE)
 
 
@@ -77,7 +76,6 @@ def run_envelope_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
     Returns the stored top table.
     """
-    from tagpulse.plans.reports import store_lines, trend_report_lines
     texts = env.envelope_text(_envelopes(spark, folder)).select("ts", "text")
     tr.write_top(tr.trends(texts, "ts", tr.HORIZONS, SLIDE), f"{out}/top")
     store_lines(trend_report_lines(texts, "ts", tr.HORIZONS, SLIDE), f"{out}/report")
