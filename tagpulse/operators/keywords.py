@@ -36,8 +36,13 @@ def _matches_any(post_words: Column, phrases: list[list[str]]) -> Column:
 
 
 def _inline_condition(lists: list[list[str]], text: str) -> Column:
-    # Bind the post's words once per row: the lambda receives them as ``ws``.
-    bound = F.transform(F.array(keyword_words(text)), lambda ws: _matches_any(ws, lists))
+    # First keep only the post's words that occur in some phrase (one hash-set
+    # intersection per row), then test the phrases against that small set.  The
+    # transform binds the set once per row: the lambda receives it as ``hits``.
+    vocabulary = sorted({w for p in lists for w in p})
+    known = F.from_json(F.lit(json.dumps(vocabulary)), "array<string>")
+    hits = F.array_intersect(keyword_words(text), known)
+    bound = F.transform(F.array(hits), lambda found: _matches_any(found, lists))
     return F.coalesce(F.element_at(bound, 1), F.lit(False))
 
 
