@@ -1,6 +1,7 @@
 """Tokeniser, hashtag extraction and decoding on hand-built rows."""
 
 import pytest
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import hashtag_tokens, keyword_words, space_tokens, utf8_text
@@ -53,3 +54,20 @@ def test_utf8_null_stays_null(spark):
 def test_keyword_words(spark):
     row = spark.createDataFrame([("#Spark! big_Data, Zörm 42x",)], "t string").select(keyword_words("t").alias("w")).first()
     assert row["w"] == ["spark", "big_data", "zörm", "42x"]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.binary(max_size=24), min_size=1, max_size=50))
+def test_utf8_decoding_random_bytes(spark, blobs):
+    df = spark.createDataFrame([(bytearray(b),) for b in blobs], "b binary")
+    got = [r["s"] for r in df.select(utf8_text("b").alias("s")).collect()]
+    assert got == [b.decode("utf-8", "replace") for b in blobs]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=" #a\n\t,＃é", max_size=16)), min_size=1, max_size=50))
+def test_tokeniser_random_texts(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = [r["t"] for r in df.select(hashtag_tokens("text").alias("t")).collect()]
+    want = [None if t is None else [w for w in t.split(" ") if w.startswith("#")] for t in texts]
+    assert got == want
