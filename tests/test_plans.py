@@ -19,3 +19,21 @@ def test_trend_plan_limits_before_shuffle_and_reuses_counts(spark, sf01):
 def test_topic_filter_reaches_the_scan(spark, sf01):
     physical = _plan(message_jobs.consumer_group_trends(spark, sf01))
     assert "PushedFilters: [In(topic" in physical or "PushedFilters: [IsNotNull(topic), In(topic" in physical
+
+
+def test_no_pairs_python_or_single_task_stages(spark, data_root):
+    """No nested-loop or cartesian joins and no Python evaluation anywhere.
+
+    A single-partition exchange appears only where message numbering adds up
+    one count per partition.
+    """
+    import os
+    from tests.test_odd import JOBS
+    folder = os.path.join(data_root, "sf0.001")
+    numbering = {"published_messages", "published_messages_once", "publish_tagged_posts"}
+    for job in JOBS:
+        plan = _plan(job(spark, folder))
+        for banned in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
+            assert banned not in plan, (job.__name__, banned)
+        if job.__name__ not in numbering:
+            assert "SinglePartition" not in plan, job.__name__
