@@ -34,7 +34,8 @@ def first_per_pane(records: DataFrame, time_col: str, slide_s: int, order: Seque
     per map task.
     """
     w = Window.partitionBy("pane_end_s").orderBy(*order)
-    return (records.withColumn("pane_end_s", pane_end_seconds(time_col, slide_s))
+    return (records.where(F.col(time_col).isNotNull())
+            .withColumn("pane_end_s", pane_end_seconds(time_col, slide_s))
             .withColumn("rn", F.row_number().over(w))
             .where(F.col("rn") <= n)
             .withColumn("rn", F.col("rn").cast("long")))

@@ -33,7 +33,8 @@ def _window_shifts(horizon_s: int, slide_s: int):
 def approx_distinct_per_window(tags: DataFrame, time_col: str, horizon_s: int, slide_s: int,
                                lg_k: int = HLL_LG_K) -> DataFrame:
     """(window_end_s, distinct_tags_est) for every window holding a tag."""
-    panes = (tags.select(pane_end_seconds(time_col, slide_s).alias("pane_end_s"), "tag")
+    panes = (tags.where(F.col(time_col).isNotNull())
+             .select(pane_end_seconds(time_col, slide_s).alias("pane_end_s"), "tag")
              .groupBy("pane_end_s").agg(F.hll_sketch_agg("tag", lg_k).alias("sk")))
     windows = (panes.select("pane_end_s", "sk", F.explode(_window_shifts(horizon_s, slide_s)).alias("shift"))
                .select((F.col("pane_end_s") + F.col("shift")).alias("window_end_s"), "sk")
@@ -44,7 +45,8 @@ def approx_distinct_per_window(tags: DataFrame, time_col: str, horizon_s: int, s
 def approx_top_per_window(tags: DataFrame, time_col: str, horizon_s: int, slide_s: int, k: int = 10,
                           max_items: int = TOP_K_ITEMS) -> DataFrame:
     """(window_end_s, rnk, tag, n_est): approximate top ``k`` per window, ranked by n_est then tag."""
-    panes = (tags.select(pane_end_seconds(time_col, slide_s).alias("pane_end_s"), "tag")
+    panes = (tags.where(F.col(time_col).isNotNull())
+             .select(pane_end_seconds(time_col, slide_s).alias("pane_end_s"), "tag")
              .groupBy("pane_end_s")
              .agg(F.expr(f"approx_top_k_accumulate(tag, {int(max_items)})").alias("sk")))
     shifted = (panes.select("pane_end_s", "sk", F.explode(_window_shifts(horizon_s, slide_s)).alias("shift"))

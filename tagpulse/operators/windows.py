@@ -19,8 +19,9 @@ from tagpulse.functions.timecols import pane_end_seconds, validate_horizons
 
 
 def pane_counts(tags: DataFrame, time_col: str, slide_s: int, tag: str = "tag") -> DataFrame:
-    """(pane_end_s, tag, n): occurrences of each tag per arrival pane."""
-    return (tags.select(pane_end_seconds(time_col, slide_s).alias("pane_end_s"), F.col(tag).alias("tag"))
+    """(pane_end_s, tag, n): occurrences of each tag per arrival pane; rows without a time are left out."""
+    return (tags.where(F.col(time_col).isNotNull())
+            .select(pane_end_seconds(time_col, slide_s).alias("pane_end_s"), F.col(tag).alias("tag"))
             .groupBy("pane_end_s", "tag")
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -105,8 +106,12 @@ def pane_spine(spark: SparkSession, lo_us: int | None, hi_us: int | None, slide_
 
 
 def volume(records: DataFrame, time_col: str, slide_s: int) -> DataFrame:
-    """(window_end_s, n): records per arrival pane, 0 for empty panes between the first and last."""
+    """(window_end_s, n): records per arrival pane, 0 for empty panes between the first and last.
+
+    Records without a time belong to no pane and are not counted.
+    """
     spark = records.sparkSession
+    records = records.where(F.col(time_col).isNotNull())
     counts = (records.select(pane_end_seconds(time_col, slide_s).alias("window_end_s"))
               .groupBy("window_end_s").agg(F.count(F.lit(1)).alias("n")))
     lo, hi = time_bounds(records, time_col)

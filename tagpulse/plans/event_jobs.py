@@ -31,7 +31,7 @@ def event_posts(spark: SparkSession, folder: str) -> DataFrame:
 EVENT_POSTS_TOP_TAGS_60S_SQL = """
 WITH posts AS (""" + EVENT_POSTS_SQL + """), tags AS (
   SELECT epoch_us(ts) // 5000000 AS pane, tag
-  FROM (SELECT ts, unnest(string_split(text, ' ')) AS tag FROM posts)
+  FROM (SELECT ts, unnest(string_split(text, ' ')) AS tag FROM posts WHERE ts IS NOT NULL)
   WHERE starts_with(tag, '#')
 ), counts AS (
   SELECT (pane + i) * 5 AS window_end_s, tag, count(*) AS n FROM tags, range(1, 13) r(i) GROUP BY ALL

@@ -28,8 +28,12 @@ TOP_K = 10
 
 
 def tag_occurrences(posts: DataFrame, time_col: str, text: str = "text") -> DataFrame:
-    """(t, tag) rows: the only columns the trend plan needs, so the scan reads two columns."""
-    return hashtags(posts.select(F.col(time_col).alias("t"), F.col(text).alias("text")), keep=["t"])
+    """(t, tag) rows: the only columns the trend plan needs, so the scan reads two columns.
+
+    A post without a time belongs to no pane, so it is left out before tokenising.
+    """
+    timed = posts.select(F.col(time_col).alias("t"), F.col(text).alias("text")).where(F.col("t").isNotNull())
+    return hashtags(timed, keep=["t"])
 
 
 def trend_counts(posts: DataFrame, time_col: str, horizons: Sequence[int], slide_s: int,
