@@ -42,3 +42,19 @@ def test_null_entities_still_send(spark):
 def test_replay_stable_keys(spark):
     df = spark.createDataFrame([(5, 0), (5, 1), (5, 0)], "post_id bigint, entity_pos int")
     assert [r["key"] for r in publish.replay_stable_keys(df).collect()] == ["5:0", "5:1", "5:0"]
+
+
+def test_round_trip_law(spark, scratch):
+    """With exactly one entity per post the published count equals the true count; with more it multiplies."""
+    import os
+    from tagpulse.plans import producer_jobs
+    rows = [(1, 0.0, "#a #b #a", ["a"]), (2, 1.0, "#b", ["b"]), (3, 2.0, "#c x", ["c"]), (4, 3.0, None, ["d"])]
+    folder = os.path.join(scratch, "tables")
+    statuses(spark, rows).write.parquet(os.path.join(folder, "statuses.parquet"))
+    got = {r["tag"]: (r["n_true"], r["n_published"]) for r in producer_jobs.publish_round_trip(spark, folder).collect()}
+    assert got == {"#a": (2, 2), "#b": (2, 2), "#c": (1, 1)}
+    more = [(1, 0.0, "#a #b", ["a", "b", "x"]), (2, 1.0, "#a", None), (3, 2.0, "#a", [])]
+    folder2 = os.path.join(scratch, "tables2")
+    statuses(spark, more).write.parquet(os.path.join(folder2, "statuses.parquet"))
+    got = {r["tag"]: (r["n_true"], r["n_published"]) for r in producer_jobs.publish_round_trip(spark, folder2).collect()}
+    assert got == {"#a": (3, 3), "#b": (1, 3)}
