@@ -7,7 +7,8 @@
 
 The job runs until stopped (``--available-now`` processes what is there and
 ends).  Restarting with the same checkpoint resumes where it stopped.  Every
-closed window's report is printed and its top rows stored under ``--out``.
+closed window's report is printed; its top rows and each tick's volume are
+stored under ``--out``.
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ def main(argv=None) -> None:
     query = jobs.start_trends(stream, time_col, args.out, args.checkpoint, horizons, args.slide, delay,
                               available_now=args.available_now,
                               processing_time=None if args.available_now else f"{args.slide} seconds",
-                              console=not args.quiet)
+                              console=not args.quiet, volume=True)
     query.awaitTermination()
 
 
