@@ -57,3 +57,12 @@ def test_envelope_job_end_to_end(spark, sf01, scratch):
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, envelope_jobs.envelope_trends(spark, sf01).collect()))
     volume = spark.read.parquet(os.path.join(scratch, "env_job", "volume"))
     assert volume.count() == envelope_jobs.envelope_volume(spark, sf01).count()
+
+
+def test_batch_command_line_writes_the_job(spark, sf01, scratch):
+    from tagpulse.__main__ import available_jobs, main
+    assert len(available_jobs()) >= 45
+    out = os.path.join(scratch, "cli_top")
+    main(["top_tags_60s", sf01, "--out", out])
+    stored = sorted(map(tuple, spark.read.parquet(out).collect()))
+    assert stored == sorted(map(tuple, status_jobs.top_tags_60s(spark, sf01).collect()))
