@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import sharding
+from tagpulse.llm import byte_bpe, sharding
 
 SHARDS = 8
 
@@ -14,8 +17,22 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> bytes:
+    """A public tokenizer's file from the driver's folder TOKENIZER_DIR; tasks get its bytes."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
 def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard among 8, its slot there, and its shard once a ninth is added."""
     tree = sharding.even_tree(SHARDS)
     placed = sharding.assign_shards(table(spark, folder, "documents"), tree, sharding.with_new_region(tree))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids and the bytes they decode to, as counts and digests."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode_documents(table(spark, folder, "documents"), ranks)
+    return byte_bpe.decode_ids(encoded, ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
