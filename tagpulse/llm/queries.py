@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import byte_bpe, sharding
+from tagpulse.llm import byte_bpe, contamination, sharding
 
 SHARDS = 8
 
@@ -36,3 +36,12 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return byte_bpe.decode_ids(encoded, ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that stand in a benchmark window, and the items they come from."""
+    found = contamination.find_benchmark_text(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    n_hit = F.size("hit").cast("long")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        contamination.is_contaminated(F.col("n_words"), n_hit).alias("contaminated"), "spans")
