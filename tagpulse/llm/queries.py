@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import byte_bpe, contamination, sharding
+from tagpulse.llm import byte_bpe, contamination, sharding, token_counts
+from tagpulse.session import checkpoint_root
 
 SHARDS = 8
 
+# Tokens that fit a training context; longer documents are flagged.
+CONTEXT_TOKENS = 2048
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -45,3 +50,11 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         contamination.is_contaminated(F.col("n_words"), n_hit).alias("contaminated"), "spans")
+
+
+def token_counts_cached(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens, counted through a cache that this run starts empty."""
+    cache = f"{checkpoint_root(spark)}/token-counts-{uuid.uuid4().hex}"
+    counts = token_counts.cached_token_counts(table(spark, folder, "documents"),
+                                              tokenizer_file("word_bpe_49k.json"), cache)
+    return counts.select("*", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
