@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import byte_bpe, contamination, sharding, token_counts
+from tagpulse.llm import byte_bpe, contamination, secret_scan, sharding, token_counts
 from tagpulse.session import checkpoint_root
 
 SHARDS = 8
@@ -58,3 +58,13 @@ def token_counts_cached(spark: SparkSession, folder: str) -> DataFrame:
     counts = token_counts.cached_token_counts(table(spark, folder, "documents"),
                                               tokenizer_file("word_bpe_49k.json"), cache)
     return counts.select("*", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: how many of each known shape, and where all of them stand."""
+    found = secret_scan.scan_secrets(table(spark, folder, "documents"))
+    kinds = F.transform("known", lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, number))).cast("long").alias(f"n_{name}")
+              for number, name in enumerate(secret_scan.SHAPES)]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.span_list(F.col("known")), 256).alias("base_sha256"),
+                        secret_scan.span_list(F.col("spans")).alias("spans"))
