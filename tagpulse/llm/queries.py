@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import byte_bpe, contamination, secret_scan, sharding, token_counts
+from tagpulse.llm import byte_bpe, contamination, quality_rules, secret_scan, sharding, token_counts
 from tagpulse.session import checkpoint_root
 
 SHARDS = 8
@@ -68,3 +68,10 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
               for number, name in enumerate(secret_scan.SHAPES)]
     return found.select("doc_id", *counts, F.sha2(secret_scan.span_list(F.col("known")), 256).alias("base_sha256"),
                         secret_scan.span_list(F.col("spans")).alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text statistics and whether the quality rules keep it."""
+    return quality_rules.judge(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "broken")
