@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import byte_bpe, contamination, quality_rules, secret_scan, sharding, token_counts
+from tagpulse.llm import byte_bpe, contamination, near_dedup, quality_rules, secret_scan, sharding, token_counts
 from tagpulse.session import checkpoint_root
 
 SHARDS = 8
@@ -75,3 +75,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge(table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "broken")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one to keep."""
+    return near_dedup.near_duplicates(table(spark, folder, "documents"))
