@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import os
-import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import byte_bpe, contamination, near_dedup, quality_rules, secret_scan, sharding, token_counts
-from tagpulse.session import checkpoint_root
+from tagpulse.llm import byte_bpe, contamination, near_dedup, quality_rules, secret_scan, sharding, token_counts, warc
+from tagpulse.llm.stored import new_folder
 
 SHARDS = 8
 
@@ -54,7 +53,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts_cached(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens, counted through a cache that this run starts empty."""
-    cache = f"{checkpoint_root(spark)}/token-counts-{uuid.uuid4().hex}"
+    cache = new_folder(spark, "token-counts")
     counts = token_counts.cached_token_counts(table(spark, folder, "documents"),
                                               tokenizer_file("word_bpe_49k.json"), cache)
     return counts.select("*", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
@@ -80,3 +79,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, and whether it is the one to keep."""
     return near_dedup.near_duplicates(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives and read back, with its payload's size and digest."""
+    path = new_folder(spark, "archives")
+    warc.write_archives(table(spark, folder, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        F.col("id").try_cast("long").alias("page_id"), F.col("size").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"),
+        F.col("refers_to").try_cast("long").alias("refers_to"))
