@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import byte_bpe, contamination, near_dedup, quality_rules, secret_scan, sharding, token_counts, warc
+from tagpulse.llm import byte_bpe, contamination, main_text, near_dedup, quality_rules, secret_scan, sharding, token_counts, warc
 from tagpulse.llm.stored import new_folder
 
 SHARDS = 8
@@ -89,3 +89,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").try_cast("long").alias("page_id"), F.col("size").alias("payload_bytes"),
         F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"),
         F.col("refers_to").try_cast("long").alias("refers_to"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text and its length in characters."""
+    return main_text.extract_main_text(table(spark, folder, "pages")).select(
+        "*", F.length("text").cast("long").alias("n_chars"))
