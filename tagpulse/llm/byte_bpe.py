@@ -1,17 +1,19 @@
 """Byte-level BPE: every distinct word is encoded once, however often the corpus repeats it.
 
-Encoding runs in three steps with a shuffle after each of the first two:
+Texts are cut into chunks of documents, and a chunk's distinct words are numbered
+as they first occur.  Then:
 
-1. Each task cuts its texts into chunks of documents.  A chunk becomes its
-   distinct words, split by hash into buckets, and one sequence row that says
-   which word stands at each position.
-2. The words of a bucket meet in one task, which encodes each distinct one once
-   and answers every chunk with its words' ids.
-3. The ids of a chunk's words meet its sequence and are put in place.
+1. The words of all chunks are dealt out by hash.  A task encodes each distinct
+   word it gets once, and answers every chunk with its words' ids.
+2. A chunk's sequence (which word stands at each position) meets those ids, and
+   they are put in place.
 
 A word repeated through a third of the corpus travels once per chunk, so no task
-gathers it.  Chunks are numbered by task and order, so the input must come out
-in the same order if a task runs again, as tables read from storage do.
+gathers it, and texts are never shuffled.  The table is read twice, once for the
+words and once for the sequences.  Both readings must cut the same chunks, so it
+must come out in the same order each time, as tables read from storage do.  A chunk
+is named by a checksum of its words; if the readings differ, the job fails
+rather than mixing them up.
 """
 
 from __future__ import annotations
@@ -28,18 +30,17 @@ import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
 
-from tagpulse.llm.packing import pack_integers, pack_strings, unpack_integers, unpack_strings
+from tagpulse.llm.packing import pack_integers, pack_strings, text_chunks, unpack_integers, unpack_strings
 
 # The split pattern that belongs to the published rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # Characters of text that one chunk holds; a longer text is a chunk of its own.
-CHUNK_CHARS = 8_000_000
+CHUNK_CHARS = 4_000_000
 
-# Bucket number of the row that holds a chunk's sequence.
+# Bucket number of the row that holds a chunk's sequence; the words' buckets start at 0.
 SEQUENCE = -1
 
 
@@ -56,80 +57,65 @@ def encoding(rank_file: bytes, pattern: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
-    """Ids and texts of consecutive rows, CHUNK_CHARS at a time."""
-    ids, texts, size = [], [], 0
-    for batch in batches:
-        for key, text in zip(batch.column(0), batch.column(1)):
-            text = text.as_py() or ""
-            if size and size + len(text) > CHUNK_CHARS:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-            ids.append(key.as_py())
-            texts.append(text)
-            size += len(text)
-    if ids:
-        yield ids, texts
-
-
-def _chunk_rows(ids: list, texts: list[str], chunk: int, buckets: int, find_words) -> Iterator[dict]:
-    """The rows of step 1 for one chunk: its words by bucket, and the sequence that refers to them."""
-    number: defaultdict[str, int] = defaultdict()
-    number.default_factory = number.__len__
-    places, lengths = [], []
-    for text in texts:
-        words = find_words(text)
-        lengths.append(len(words))
-        places.append(np.fromiter(map(number.__getitem__, words), np.uint32, len(words)))
-    words = [word.encode() for word in number]
-    bucket = np.fromiter(map(crc32, words), np.int64, len(words)) % buckets
-    order = np.argsort(bucket, kind="stable")
-    renumbered = np.empty(len(words), np.uint32)
-    renumbered[order] = np.arange(len(words), dtype=np.uint32)
-    yield {"chunk": chunk, "bucket": SEQUENCE, "to": chunk % buckets, "ids": ids, "lengths": lengths,
-           "data": pack_integers(renumbered[np.concatenate(places)])}
-    found, starts = np.unique(bucket[order], return_index=True)
-    for number_of, part in zip(found.tolist(), np.split(order, starts[1:])):
-        yield {"chunk": chunk, "bucket": number_of, "to": number_of, "ids": None, "lengths": None,
-               "data": pack_strings([words[i] for i in part])}
+class _Chunk:
+    """A chunk's distinct words in the order of their first use, and where each stands."""
+
+    def __init__(self, texts: list[str], place: int, find_words, buckets: int):
+        number: defaultdict[str, int] = defaultdict()
+        number.default_factory = number.__len__
+        found = [np.fromiter(map(number.__getitem__, words), np.uint32, len(words))
+                 for words in map(find_words, texts)]
+        self.lengths = np.fromiter(map(len, found), np.uint32, len(found))
+        self.sequence = np.concatenate(found)
+        self.words = [word.encode() for word in number]
+        self.name = f"{place}-{crc32(b' '.join(self.words))}"
+        self.bucket = np.fromiter(map(crc32, self.words), np.int64, len(self.words)) % buckets
+
+    def word_rows(self) -> dict[str, list]:
+        """The words by bucket, within a bucket in the order of their numbers."""
+        order = np.argsort(self.bucket, kind="stable")
+        found, starts = np.unique(self.bucket[order], return_index=True)
+        parts = np.split(order, starts[1:]) if len(found) else []
+        return {"chunk": [self.name] * len(parts), "bucket": found.tolist(),
+                "words": [pack_strings([self.words[i] for i in part]) for part in parts]}
 
 
 def _encode_rows(batches: Iterator[pa.RecordBatch], rank_file: bytes, pattern: str) -> Iterator[pa.RecordBatch]:
-    """Step 2: words become ids, each distinct word once per task; sequences pass through."""
+    """Words become ids, each distinct word once per task."""
     encode, known = encoding(rank_file, pattern).encode_ordinary, {}
     for batch in batches:
-        data, lengths = [], []
-        for bucket, packed, old in zip(batch["bucket"].to_pylist(), batch["data"].to_pylist(),
-                                       batch["lengths"].to_pylist()):
-            if bucket != SEQUENCE:
-                encoded = []
-                for word in unpack_strings(packed):
-                    if (ids := known.get(word)) is None:
-                        ids = known[word] = np.array(encode(word.decode()), np.uint32)
-                    encoded.append(ids)
-                old, packed = list(map(len, encoded)), pack_integers(np.concatenate(encoded))
-            data.append(packed)
-            lengths.append(old)
-        yield pa.RecordBatch.from_arrays(
-            [batch["chunk"], batch["bucket"], batch["ids"], pa.array(lengths, pa.list_(pa.int32())),
-             pa.array(data, pa.binary())], ["chunk", "bucket", "ids", "lengths", "data"])
-
-
-def _put_in_place(group: pa.Table, id_type: pa.DataType) -> pa.Table:
-    """Step 3: a chunk's token ids, word by word in the order of its sequence."""
-    rows = group.sort_by("bucket").to_pylist()
-    sequence, answers = rows[0], rows[1:]
-    flat = np.concatenate([np.empty(0, np.uint32), *(unpack_integers(r["data"]) for r in answers)])
-    sizes = np.concatenate([np.empty(0, np.int64), *(np.asarray(r["lengths"], np.int64) for r in answers)])
-    starts = np.cumsum(sizes) - sizes
-    places, out, at = unpack_integers(sequence["data"]), [], 0
-    for n in sequence["lengths"]:
-        words = places[at:at + n]
-        at += n
-        size = sizes[words]
+        lengths, tokens = [], []
+        for packed in batch["words"].to_pylist():
+            encoded = []
+            for word in unpack_strings(packed):
+                if (ids := known.get(word)) is None:
+                    ids = known[word] = np.array(encode(word.decode()), "<u4").tobytes()
+                encoded.append(ids)
+            lengths.append(pack_integers(np.fromiter(map(len, encoded), np.uint32, len(encoded)) // 4))
+            tokens.append(pack_integers(np.frombuffer(b"".join(encoded), "<u4")))
+        yield pa.RecordBatch.from_arrays([batch["chunk"], batch["bucket"], pa.array(lengths, pa.binary()),
+                                          pa.array(tokens, pa.binary())], ["chunk", "bucket", "lengths", "data"])
+
+
+def _put_in_place(group: pa.Table) -> pa.Table:
+    """A chunk's token ids, word by word in the order of its sequence."""
+    group = group.sort_by("bucket")
+    if group["bucket"][0].as_py() != SEQUENCE or group["n_words"][0].as_py() and len(group) == 1:
+        raise ValueError("the documents came out in another order when read again; write them to storage first")
+    lengths, data = ([unpack_integers(x) for x in group[c].to_pylist()] for c in ("lengths", "data"))
+    flat = np.concatenate([np.empty(0, np.uint32), *data[1:]])
+    sizes = np.concatenate([np.empty(0, np.int64), *lengths[1:]]).astype(np.int64)
+    order = np.argsort(unpack_integers(group["buckets"][0].as_py()), kind="stable")
+    starts = np.empty(len(order), np.int64)
+    starts[order] = np.cumsum(sizes) - sizes
+    size_of = np.empty(len(order), np.int64)
+    size_of[order] = sizes
+    out = []
+    for words in np.split(data[0], np.cumsum(lengths[0])[:-1]):
+        size = size_of[words]
         shift = starts[words] - (np.cumsum(size) - size)
         out.append(flat[np.repeat(shift, size) + np.arange(size.sum())].astype("<u4").tobytes())
-    return pa.table([pa.array(sequence["ids"], id_type), pa.array(out, pa.binary())], ["doc_id", "ids"])
+    return pa.table([group["ids"][0].values, pa.array(out, pa.binary())], ["doc_id", "ids"])
 
 
 def encode_documents(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN,
@@ -142,24 +128,35 @@ def encode_documents(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PAT
     """
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    row_type = f"chunk long, bucket int, to int, ids array<{id_type}>, lengths array<int>, data binary"
-    arrow_rows = to_arrow_schema(StructType.fromDDL(row_type))
-    arrow_id = arrow_rows.field("ids").type.value_type
+    arrow_id = to_arrow_type(docs.schema[id_col].dataType)
 
-    def cut(batches):
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, _Chunk]]:
         find_words = regex.compile(pattern).findall
         first = TaskContext.get().partitionId() << 32
-        for n, (ids, texts) in enumerate(_chunks(batches)):
-            rows = _chunk_rows(ids, texts, first + n, buckets, find_words)
-            yield from pa.Table.from_pylist(list(rows), schema=arrow_rows).to_batches()
-
-    return (docs.select(id_col, text_col)
-            .mapInArrow(cut, row_type)
-            .repartition("to")
-            .mapInArrow(lambda batches: _encode_rows(batches, rank_file, pattern),
-                        f"chunk long, bucket int, ids array<{id_type}>, lengths array<int>, data binary")
-            .groupBy("chunk")
-            .applyInArrow(lambda group: _put_in_place(group, arrow_id), f"doc_id {id_type}, ids binary"))
+        for n, (ids, texts) in enumerate(text_chunks(batches, CHUNK_CHARS)):
+            yield ids, _Chunk(texts, first + n, find_words, buckets)
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, chunk in chunks(batches):
+            yield pa.RecordBatch.from_pydict(chunk.word_rows(), pa.schema(
+                [("chunk", pa.string()), ("bucket", pa.int32()), ("words", pa.binary())]))
+
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, chunk in chunks(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([chunk.name]), pa.array([SEQUENCE], pa.int32()), pa.array([pack_integers(chunk.lengths)]),
+                 pa.array([pack_integers(chunk.sequence)]), pa.array([ids], pa.list_(arrow_id)),
+                 pa.array([pack_integers(chunk.bucket)]), pa.array([len(chunk.words)], pa.int64())],
+                ["chunk", "bucket", "lengths", "data", "ids", "buckets", "n_words"])
+
+    texts = docs.select(id_col, text_col)
+    encoded = (texts.mapInArrow(words, "chunk string, bucket int, words binary").repartition("bucket")
+               .mapInArrow(lambda batches: _encode_rows(batches, rank_file, pattern),
+                           "chunk string, bucket int, lengths binary, data binary"))
+    placed = texts.mapInArrow(sequences, "chunk string, bucket int, lengths binary, data binary, "
+                                         f"ids array<{id_type}>, buckets binary, n_words long")
+    return (placed.unionByName(encoded, allowMissingColumns=True)
+            .groupBy("chunk").applyInArrow(_put_in_place, f"doc_id {id_type}, ids binary"))
 
 
 def decode_ids(encoded: DataFrame, rank_file: bytes, ids_col: str = "ids") -> DataFrame:

@@ -1,7 +1,9 @@
-"""Byte strings and integers packed into single binary values, for rows that carry many of them."""
+"""Rows that carry many values: documents cut into chunks, strings and integers packed into binary."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -32,3 +34,19 @@ def unpack_strings(packed: bytes) -> list[bytes]:
     joined = pa.decompress(packed[middle + 8:], decompressed_size=int.from_bytes(packed[middle:middle + 8], "little"),
                            codec="zstd", asbytes=True)
     return [joined[start:end] for start, end in zip([0, *ends], ends)]
+
+
+def text_chunks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[list, list[str]]]:
+    """Ids and texts of consecutive rows, ``limit`` characters at a time; a longer text is a chunk of its own."""
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for key, text in zip(batch.column(0), batch.column(1)):
+            text = text.as_py() or ""
+            if size and size + len(text) > limit:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+            ids.append(key.as_py())
+            texts.append(text)
+            size += len(text)
+    if ids:
+        yield ids, texts
