@@ -7,14 +7,17 @@
 3. Pairs whose signatures agree enough are confirmed on the full sets, and the
    confirmed links give components.
 4. A bucket may still hold several components: a node may resemble another member and
-   not the least.  There, the nodes outside the largest component are compared with
-   every member of another component.  What a large group of copies has already joined
-   is never paired again.
+   not the least.  There, nodes outside the largest component are compared with members
+   of other components, but only nodes that share enough shingles with other components to
+   be similar to anything in them, and by finer signatures.  What a group of copies has already joined is never
+   paired again.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -32,17 +35,20 @@ SIMILAR_PERCENT = 75
 # 32 bands of 4 minima: a pair of similarity 0.75 shares no band once in 190,000 times.
 BANDS, BAND_ROWS = 32, 4
 
-# Equal lowest bits among the 128 minima from which a pair is confirmed on the full sets.  At similarity
-# 0.75, 112 are equal on average, and fewer than 96 once in 100,000 times.
-LEAST_EQUAL_BITS = 96
+# Signatures are compared by the lowest bits of their minima.  A pair of similarity s has (1 + s) / 2 of them
+# equal on average; one of 0.75 falls this many standard deviations short once in 100,000 times.
+DEVIATIONS = 4.3
 
-# Shingles hashed at a time, which bounds the memory of very long texts.
-BLOCK = 20_000
+# Hash functions of the finer signatures, for groups in which very many pairs are almost similar.
+FINE_ROWS = 2048
+
+# Hash values computed at a time, which bounds the memory of very long texts.
+BLOCK_VALUES = 2_500_000
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _random = np.random.default_rng(20240229)
-FACTORS = _random.integers(0, 2**63, BANDS * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
-SHIFTS = _random.integers(0, 2**63, BANDS * BAND_ROWS, np.uint64)
+FACTORS = _random.integers(0, 2**63, FINE_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+SHIFTS = _random.integers(0, 2**63, FINE_ROWS, np.uint64)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -64,15 +70,21 @@ def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(_fold(np.lib.stride_tricks.sliding_window_view(hashes, min(words, len(hashes)))))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The least value of every hash function (factor * x + shift, upper half) over the set."""
-    least = np.full(len(FACTORS), np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(shingles), BLOCK):
-        values = np.multiply.outer(FACTORS, shingles[start:start + BLOCK]) + SHIFTS[:, None]
+def signature(shingles: np.ndarray, rows: int = BANDS * BAND_ROWS) -> np.ndarray:
+    """The least value of each of ``rows`` hash functions (factor * x + shift, upper half) over the set."""
+    least = np.full(rows, np.iinfo(np.uint64).max, np.uint64)
+    block = max(1, BLOCK_VALUES // rows)
+    for start in range(0, len(shingles), block):
+        values = np.multiply.outer(FACTORS[:rows], shingles[start:start + block]) + SHIFTS[:rows, None]
         np.minimum(least, values.min(axis=1), out=least)
     return least >> np.uint64(32)
 
 
+def lowest_bits(least: np.ndarray) -> np.ndarray:
+    """The lowest bit of every minimum, 64 to a number."""
+    return np.packbits((least & np.uint64(1)).astype(bool)).view(np.int64)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     band = np.arange(BANDS, dtype=np.uint64)[:, None]
     for batch in batches:
@@ -85,7 +97,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys = _fold(np.hstack([band, least.reshape(BANDS, BAND_ROWS)]))
                 out["content"].append(blake2b(shingles.tobytes(), digest_size=16).digest())
                 out["bands"].append(keys.view(np.int64))
-                out["bits"].append(np.packbits((least & np.uint64(1)).astype(bool)).view(np.int64))
+                out["bits"].append(lowest_bits(least))
             else:
                 for column in ("content", "bands", "bits"):
                     out[column].append(None)
@@ -101,11 +113,20 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
 
-def _alike(a: str, b: str) -> Column:
-    """Whether two signatures agree on enough of their lowest bits."""
-    different = sum((F.bit_count(F.get(F.col(a), F.lit(i)).bitwiseXOR(F.get(F.col(b), F.lit(i)))) for i in (0, 1)),
-                    F.lit(0))
-    return different <= BANDS * BAND_ROWS - LEAST_EQUAL_BITS
+def _fine_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bits = [lowest_bits(signature(np.array(x, np.int64).view(np.uint64), FINE_ROWS))
+                for x in batch["shingles"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["node"], batch["common"], batch["size"],
+                                          pa.array(bits, pa.list_(pa.int64()))], ["node", "common", "size", "fine"])
+
+
+def _alike(a: str, b: str, percent: int, rows: int = BANDS * BAND_ROWS) -> Column:
+    """Whether enough lowest bits of two signatures of ``rows`` minima are equal."""
+    equal = (100 + percent) / 200
+    most = rows * (1 - equal) + DEVIATIONS * math.sqrt(rows * equal * (1 - equal))
+    words = (F.bit_count(F.get(F.col(a), F.lit(i)).bitwiseXOR(F.get(F.col(b), F.lit(i)))) for i in range(rows // 64))
+    return reduce(Column.__add__, words) <= int(most)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -138,14 +159,14 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT,
     shared = stored(members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct("node", "bits")).alias("hub"))
                     .where("n > 1").select("bucket", "hub"), "buckets")
     members = stored(members.join(shared, "bucket"), "members")
-    first = members.where("node <> hub.node").where(_alike("bits", "hub.bits")).select(
+    first = members.where("node <> hub.node").where(_alike("bits", "hub.bits", percent)).select(
         F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
 
     involved = members.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(texts.join(involved, "doc_id", "left_semi").mapInArrow(_sets, "node long, shingles array<long>"),
                   "sets")
     links = stored(_confirmed(first, sets, percent), "links")
-    rest = stored(_confirmed(_unsettled(members, connected_components(links)), sets, percent), "links")
+    rest = stored(_confirmed(_unsettled(members, connected_components(links), sets, percent), sets, percent), "links")
     joined = connected_components(links.union(rest))
 
     component = stored(nodes.join(joined, nodes["doc_id"] == joined["node"], "left").select(
@@ -156,15 +177,37 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT,
                         (F.col("doc_id") == component_id).alias("kept"))
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs (a, b) from different components that share a bucket and have similar signatures."""
+def _unsettled(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) from different components that share a bucket and may still be similar."""
     labelled = members.join(components, "node", "left").select(
         "bucket", "node", "bits", F.coalesce("component", "node").alias("component"))
     sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("bucket").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("largest"))
     mixed = mixed.where("parts > 1").select("bucket", F.col("largest.component").alias("largest"))
     inside = stored(labelled.join(mixed, "bucket"), "mixed")
+    able = _able_to_link(inside.select("node", "component").distinct(), sets, percent)
+    able = stored(able.join(sets, "node").mapInArrow(_fine_bits, "node long, common long, size int, fine array<long>"),
+                  "able")
+    inside = inside.join(able, "node")
     outside = inside.where("component <> largest").select(
-        "bucket", F.col("node").alias("a"), F.col("bits").alias("a_bits"), F.col("component").alias("a_component"))
-    return (inside.join(outside, "bucket").where("component <> a_component").where(_alike("bits", "a_bits"))
-            .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct())
+        "bucket", *(F.col(c).alias(f"a_{c}") for c in ("node", "bits", "component", "size", "common", "fine")))
+    enough = (100 + percent) * F.least("common", "a_common") >= percent * (F.col("size") + F.col("a_size"))
+    return (inside.join(outside, "bucket").where("component <> a_component").where(enough)
+            .where(_alike("bits", "a_bits", percent) & _alike("fine", "a_fine", percent, FINE_ROWS))
+            .select(F.greatest("a_node", "node").alias("a"), F.least("a_node", "node").alias("b")).distinct())
+
+
+def _able_to_link(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Nodes that can be similar to one of another component: node, size, and common.
+
+    ``common`` counts the node's shingles that occur in other components too.  It bounds
+    what the node shares with any of their nodes.  In a large group of loose copies, most
+    have too many shingles of their own, and need no partner tried.
+    """
+    shingles = nodes.join(sets, "node").select("node", "component", F.size("shingles").alias("size"),
+                                               F.explode("shingles").alias("shingle"))
+    spread = stored(shingles.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                    .where("low < high").select("shingle"), "spread")
+    common = shingles.join(spread, "shingle").groupBy("node").agg(F.first("size").alias("size"),
+                                                                  F.count("*").alias("common"))
+    return common.where(100 * F.col("common") >= percent * F.col("size"))

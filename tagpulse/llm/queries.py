@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import byte_bpe, contamination, main_text, near_dedup, quality_rules, secret_scan, sharding, token_counts, warc
+from tagpulse.llm import byte_bpe, contamination, language_model, main_text, near_dedup, quality_rules, secret_scan, sharding, token_counts, warc
 from tagpulse.llm.stored import new_folder
 
 SHARDS = 8
@@ -95,3 +95,13 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's main text and its length in characters."""
     return main_text.extract_main_text(table(spark, folder, "pages")).select(
         "*", F.length("text").cast("long").alias("n_chars"))
+
+
+def pitman_yor_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a model fitted on nine tenths of them."""
+    def held_out(doc_id) -> Column:
+        return F.crc32(doc_id.cast("string").cast("binary")) % 10 == 0
+
+    scores = language_model.score_texts(table(spark, folder, "documents"), held_out(F.col("doc_id")))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
