@@ -98,7 +98,9 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         "n_repeat_words": words_in_repeated_windows(F.col("words")),
         "n_stop_words": F.size(F.filter("words", lambda w: w.isin(*sorted(stop_words)))),
     }
-    return split.select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
+    # As a generator's output, so that a filter on a verdict cannot copy the counting into itself.
+    counted = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
+    return split.select("doc_id", F.inline(F.array(counted)))
 
 
 def judge(docs: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLDS,
