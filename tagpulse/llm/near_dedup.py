@@ -186,14 +186,18 @@ def _unsettled(members: DataFrame, components: DataFrame, sets: DataFrame, perce
     mixed = mixed.where("parts > 1").select("bucket", F.col("largest.component").alias("largest"))
     inside = stored(labelled.join(mixed, "bucket"), "mixed")
     able = _able_to_link(inside.select("node", "component").distinct(), sets, percent)
-    able = stored(able.join(sets, "node").mapInArrow(_fine_bits, "node long, common long, size int, fine array<long>"),
-                  "able")
+    able = able.join(sets, "node").mapInArrow(_fine_bits, "node long, common long, size int, fine array<long>")
+    buckets = inside.groupBy("node").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))  # one a band at most
+    able = stored(able.join(buckets, "node"), "able")
     inside = inside.join(able, "node")
     outside = inside.where("component <> largest").select(
-        "bucket", *(F.col(c).alias(f"a_{c}") for c in ("node", "bits", "component", "size", "common", "fine")))
+        "bucket", *(F.col(c).alias(f"a_{c}") for c in ("node", "bits", "component", "size", "common", "fine", "buckets")))
     enough = (100 + percent) * F.least("common", "a_common") >= percent * (F.col("size") + F.col("a_size"))
-    return (inside.join(outside, "bucket").where("component <> a_component").where(enough)
-            .where(_alike("bits", "a_bits", percent) & _alike("fine", "a_fine", percent, FINE_ROWS))
+    # A pair that shares several buckets comes from the first, and one outside the largest component comes once.
+    once = ((F.col("component") == F.col("largest")) | (F.col("node") < F.col("a_node")))
+    first = F.get(F.array_intersect("buckets", "a_buckets"), F.lit(0)) == F.col("bucket")
+    return (inside.join(outside, "bucket").where("component <> a_component").where(once & enough)
+            .where(_alike("bits", "a_bits", percent) & _alike("fine", "a_fine", percent, FINE_ROWS) & first)
             .select(F.greatest("a_node", "node").alias("a"), F.least("a_node", "node").alias("b")).distinct())
 
 
