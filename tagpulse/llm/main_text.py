@@ -120,23 +120,22 @@ class Page:
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's containers with a hash of their markup, and one of the article that they surround."""
+    """Each page's containers with a hash of their host and markup, and one of the article that they surround."""
     for batch in batches:
         rows, places, hashes, articles = [], [], [], []
-        for row, html in enumerate(batch["html"].to_pylist()):
-            page = Page(html)
+        for row, (html, host) in enumerate(zip(batch["html"].to_pylist(), batch["host"].to_pylist())):
+            page, site = Page(html), xxh3_64_intdigest(host)
             source = [html[a:b] for a, b in zip(page.starts, page.ends)]
-            article = next((s for s, tag in zip(source, page.tags) if tag in MAIN), html)
+            article = xxh3_64_intdigest(next((s for s, tag in zip(source, page.tags) if tag in MAIN), html))
             for i, tag in enumerate(page.tags):
                 if tag in CONTAINERS and tag not in ("html", "head", "body", *MAIN):
                     rows.append(row)
                     places.append(i)
-                    hashes.append(xxh3_64_intdigest(source[i]) - 2**63)
-                    articles.append(xxh3_64_intdigest(article) - 2**63)
+                    hashes.append(xxh3_64_intdigest(source[i], site) - 2**63)
+                    articles.append(article - 2**63)
         yield pa.RecordBatch.from_arrays(
-            [*(batch[c].take(pa.array(rows, pa.int64())) for c in ("page_id", "version", "host")),
-             pa.array(places, pa.int32()), pa.array(hashes, pa.int64()), pa.array(articles, pa.int64())],
-            ["page_id", "version", "host", "element", "subtree", "article"])
+            [batch["page"].take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()),
+             pa.array(hashes, pa.int64()), pa.array(articles, pa.int64())], ["page", "element", "subtree", "article"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,12 +165,12 @@ def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, id
     html = F.coalesce(F.col(html_col), F.lit(""))
     id_type = pages.schema[id_col].dataType.simpleString()
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), html.alias("html"),
-                        F.xxhash64(html).alias("version"), host_of(F.col(url_col)).alias("host"))
-    subtrees = stored(rows.select("page_id", "version", "host", "html").mapInArrow(
-        _subtrees, f"page_id {id_type}, version long, host string, element int, subtree long, article long"), "subtrees")
-    template = stored(subtrees.groupBy("host", "subtree").agg(F.countDistinct("article").alias("n"))
-                      .where(F.col("n") >= template_pages).select("host", "subtree"), "template")
-    found = stored(subtrees.join(template, ["host", "subtree"]).groupBy("page_id", "version")
-                   .agg(F.collect_set("element").alias("template")), "found")
-    return (rows.join(found, ["page_id", "version"], "left").select("page_id", "url", "html", "template")
+                        F.xxhash64(F.col(id_col), html).alias("page"))
+    subtrees = stored(rows.select("page", host_of(F.col("url")).alias("host"), "html").mapInArrow(
+        _subtrees, "page long, element int, subtree long, article long"), "subtrees")
+    template = stored(subtrees.groupBy("subtree").agg(F.countDistinct("article").alias("n"))
+                      .where(F.col("n") >= template_pages).select("subtree"), "template")
+    found = stored(subtrees.select("page", "element", "subtree").join(template, "subtree")
+                   .groupBy("page").agg(F.collect_set("element").alias("template")), "found")
+    return (rows.join(found, "page", "left").select("page_id", "url", "html", "template")
             .mapInArrow(_texts, f"page_id {id_type}, url string, text string"))
