@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.text import keyword_words
 
-# Phrases inlined into the filter expression.  Longer lists are matched with a
-# distributed join instead, so no list size is refused.
-INLINE_PHRASES = 2000
-
 
 def active_phrases(keywords: DataFrame) -> DataFrame:
     """(phrase_words): distinct non-empty word sets of the active keywords."""
@@ -49,49 +45,30 @@ def _inline_condition(lists: list[list[str]], text: str) -> Column:
 def track_condition(keywords: DataFrame, text: str = "text") -> Column | None:
     """The track filter as one column expression, or None when every post is kept.
 
-    For streams: the keyword list is read once, when the query is defined.
-    Raises when the list is too long to inline; batch jobs then use ``track``.
+    For streams, which cannot join a post's words back together.  The keyword list is
+    read once, when the query is defined, and travels with the query.
     """
-    sample = active_phrases(keywords).limit(INLINE_PHRASES + 1).collect()
-    if not sample:
-        return None
-    if len(sample) > INLINE_PHRASES:
-        raise ValueError(f"more than {INLINE_PHRASES} tracked phrases; filter with track() in batch")
-    return _inline_condition([list(r["phrase_words"]) for r in sample], text)
+    phrases = [list(row["phrase_words"]) for row in active_phrases(keywords).collect()]
+    return _inline_condition(phrases, text) if phrases else None
 
 
-def track(posts: DataFrame, keywords: DataFrame, text: str = "text") -> DataFrame:
-    """Posts whose words contain all words of at least one active phrase."""
-    phrases = active_phrases(keywords)
-    sample = phrases.limit(INLINE_PHRASES + 1).collect()
-    if not sample:
-        return posts
-    if len(sample) <= INLINE_PHRASES:
-        return posts.where(_inline_condition([list(r["phrase_words"]) for r in sample], text))
-    return _track_by_join(posts, phrases, text)
+def matching_texts(texts: DataFrame, phrases: DataFrame, text: str = "text") -> DataFrame:
+    """(text, phrase_words): every different text with each phrase whose words it holds."""
+    words = phrases.select("phrase_words", F.explode("phrase_words").alias("_word"))
+    found = texts.select(text).where(F.col(text).isNotNull()).distinct().select(
+        text, F.explode(F.array_distinct(keyword_words(text))).alias("_word"))
+    return (found.join(words, "_word").groupBy(text, "phrase_words").agg(F.count(F.lit(1)).alias("_got"))
+            .where(F.col("_got") == F.size("phrase_words")).select(text, "phrase_words"))
 
 
-def _row_key(df: DataFrame):
-    """A 128-bit content key: equal rows share it (and match alike), different rows practically never.
+def track(posts: DataFrame, keywords: DataFrame, text: str = "text") -> DataFrame:
+    """Posts whose words contain all words of at least one active phrase.
 
-    Derived from the row itself, so recomputing a lost partition gives the
-    same keys, unlike a generated row id.
+    A match depends on the text alone, so each different text is matched once, by
+    a join on words that takes lists of any length.
     """
-    cols = [F.col(c) for c in df.columns]
-    return F.struct(F.xxhash64(*cols).alias("a"), F.xxhash64(F.lit("track"), *cols).alias("b"))
-
-
-def _track_by_join(posts: DataFrame, phrases: DataFrame, text: str) -> DataFrame:
-    """Large keyword lists: count matched words per (post, phrase) with joins."""
-    keyed = posts.withColumn("_row", _row_key(posts))
-    phrase_ids = (phrases.withColumn("_pid", F.xxhash64("phrase_words"))
-                  .select("_pid", F.size("phrase_words").alias("_need"),
-                          F.explode("phrase_words").alias("_word")))
-    post_words = keyed.select("_row", F.explode(F.array_distinct(keyword_words(text))).alias("_word"))
-    # Identical posts share a key, so each (post, phrase, word) hit is kept once.
-    hits = (post_words.join(phrase_ids, "_word")
-            .select("_row", "_pid", "_need", "_word").distinct()
-            .groupBy("_row", "_pid", "_need").agg(F.count(F.lit(1)).alias("_got"))
-            .where(F.col("_got") == F.col("_need"))
-            .select("_row").distinct())
-    return keyed.join(hits, "_row", "left_semi").drop("_row")
+    phrases = active_phrases(keywords)
+    if phrases.isEmpty():
+        return posts
+    return posts.join(matching_texts(posts, phrases, text).select(text).distinct(), text, "left_semi").select(
+        *posts.columns)

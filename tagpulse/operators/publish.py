@@ -8,7 +8,7 @@ single time and keeps downstream counts true.
 Keys number the messages 0, 1, 2, ... in a stated order.  The numbering is a
 distributed ``zipWithIndex``: rows are range-partitioned on the order (the
 sampled bounds split a crowded second across partitions), sorted within each
-partition, counted per partition, and each row gets its partition's running
+partition, stored, counted per partition, and each row gets its partition's running
 offset plus its place inside the partition.  Only one count per partition
 reaches a window, and that table is broadcast: its size is the partition
 count, not the data.
@@ -21,6 +21,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagpulse.session import reliable
+
 
 def per_entity(posts: DataFrame, keep: Sequence[str], entities: str = "hashtags") -> DataFrame:
     """One row per element of the entity array (null elements included), with entity_pos."""
@@ -36,19 +38,18 @@ def once(posts: DataFrame, entities: str = "hashtags") -> DataFrame:
 
 def number_rows(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None,
                 out: str = "seq") -> DataFrame:
-    """Add ``out``: 0, 1, 2, ... following ``order`` (ascending, nulls first), without one-task sorting."""
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Add ``out``: 0, 1, 2, ... following ``order`` (ascending, nulls first), without one-task sorting.
+
+    The sorted partitions are stored before they are counted and numbered.  Sorting
+    twice would not do: range bounds are sampled, and two samples may differ.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [c.asc_nulls_first() for c in order]
-    parted = df.repartitionByRange(n, *keys)
-    ranged = (parted.sortWithinPartitions(*keys)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_mono", F.monotonically_increasing_id()))
+    ranged = reliable(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
+    ranged = ranged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
     # monotonically_increasing_id is (partition << 33) + row index in the partition.
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-    # Sizes need no sort; both branches read the same range exchange.
-    sizes = parted.select(F.spark_partition_id().alias("_part")).groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_size"))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_base"))
     return (ranged.join(F.broadcast(offsets), "_part")

@@ -64,45 +64,28 @@ def window_totals(counts: DataFrame) -> DataFrame:
             .agg(F.count("n").alias("distinct_tags"), F.sum("n").alias("occurrences")))
 
 
-def time_bounds(df: DataFrame, time_col: str) -> tuple:
-    """Smallest and largest ``time_col`` as epoch microseconds (one tiny aggregate)."""
-    row = df.select(F.min(F.unix_micros(F.col(time_col))).alias("lo"),
-                    F.max(F.unix_micros(F.col(time_col))).alias("hi")).first()
-    return row["lo"], row["hi"]
+def time_bounds(df: DataFrame, time_col: str) -> DataFrame:
+    """One row: the smallest and largest ``time_col`` as epoch microseconds, lo and hi (null without rows)."""
+    return df.select(F.min(F.unix_micros(F.col(time_col))).alias("lo"), F.max(F.unix_micros(F.col(time_col))).alias("hi"))
 
 
-def tick_spine(spark: SparkSession, lo_us: int | None, hi_us: int | None,
-               horizons: Sequence[int], slide_s: int) -> DataFrame:
+def tick_spine(bounds: DataFrame, horizons: Sequence[int], slide_s: int) -> DataFrame:
     """(horizon_s, window_end_s): every tick T with T > lo and T - W <= hi.
 
-    Built with ``spark.range`` from two scalars, so it is generated in
-    parallel on the executors however long the span is.
+    Ticks depend on the span of time, not on the number of records.
     """
-    horizons = validate_horizons(horizons, slide_s)
-    schema = "horizon_s bigint, window_end_s bigint"
-    if lo_us is None:
-        return spark.createDataFrame([], schema)
-    step = slide_s * 1_000_000
-    first_idx = lo_us // step + 1
-    parts = []
-    for h in horizons:
-        last_idx = hi_us // step + h // slide_s
-        parts.append(spark.range(first_idx, last_idx + 1)
-                     .select(F.lit(h).cast("long").alias("horizon_s"),
-                             (F.col("id") * F.lit(slide_s)).alias("window_end_s")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def pane_spine(spark: SparkSession, lo_us: int | None, hi_us: int | None, slide_s: int) -> DataFrame:
+    step = F.lit(slide_s * 1_000_000)
+    lengths = F.explode(F.array(*(F.lit(h).cast("long") for h in validate_horizons(horizons, slide_s))))
+    first = F.floor(F.col("lo") / step) + 1
+    last = F.floor(F.col("hi") / step) + F.floor(F.col("horizon_s") / slide_s)
+    return (bounds.where(F.col("lo").isNotNull()).select("lo", "hi", lengths.alias("horizon_s"))
+            .select("horizon_s", F.explode(F.sequence(first, last)).alias("tick"))
+            .select("horizon_s", (F.col("tick") * slide_s).alias("window_end_s")))
+
+
+def pane_spine(bounds: DataFrame, slide_s: int) -> DataFrame:
     """(window_end_s): every pane from the one holding ``lo`` to the one holding ``hi``."""
-    if lo_us is None:
-        return spark.createDataFrame([], "window_end_s bigint")
-    step = slide_s * 1_000_000
-    return spark.range(lo_us // step + 1, hi_us // step + 2).select(
-        (F.col("id") * F.lit(slide_s)).alias("window_end_s"))
+    return tick_spine(bounds, [slide_s], slide_s).select("window_end_s")
 
 
 def volume(records: DataFrame, time_col: str, slide_s: int) -> DataFrame:
@@ -110,11 +93,9 @@ def volume(records: DataFrame, time_col: str, slide_s: int) -> DataFrame:
 
     Records without a time belong to no pane and are not counted.
     """
-    spark = records.sparkSession
     records = records.where(F.col(time_col).isNotNull())
     counts = (records.select(pane_end_seconds(time_col, slide_s).alias("window_end_s"))
               .groupBy("window_end_s").agg(F.count(F.lit(1)).alias("n")))
-    lo, hi = time_bounds(records, time_col)
-    spine = pane_spine(spark, lo, hi, slide_s)
+    spine = pane_spine(time_bounds(records, time_col), slide_s)
     return (spine.join(counts, "window_end_s", "left")
             .select("window_end_s", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))

@@ -8,13 +8,13 @@ and exactly-once jobs count each (topic, partition, offset) once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagpulse.operators.ranking import first_per_pane
 from tagpulse.operators.windows import volume
 from tagpulse.plans import trends as tr
-from tagpulse.plans.reports import volume_report_lines
+from tagpulse.plans.reports import trend_report_lines, volume_report_lines
 from tagpulse.sources import messages as msg
 from tagpulse.sources.tables import read_table
 
@@ -124,3 +124,48 @@ def once_per_position_trends(spark: SparkSession, folder: str, topics=SUBSCRIBED
     """Trends counting each (topic, partition, offset) once: the batch form of the recoverable jobs."""
     records = msg.once_per_position(msg.subscribe(_messages(spark, folder), topics))
     return tr.trends(_values(records), "timestamp", tr.HORIZONS, SLIDE)
+
+
+def consumer_group_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The consumer-group job's printed lines: per 2-second tick and horizon a header, then up to ten tags."""
+    records = msg.subscribe(_messages(spark, folder), SUBSCRIBED)
+    return trend_report_lines(_values(records), "timestamp", tr.HORIZONS, SLIDE)
+
+
+DELIVERY_AUDIT_SQL = """
+WITH seen AS (SELECT topic, "partition", "offset", count(*) AS n FROM messages GROUP BY ALL),
+steps AS (SELECT *, "offset" - lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") - 1 AS gap
+          FROM seen)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records,
+       CAST(sum(n) - count(*) AS BIGINT) AS redelivered, CAST(coalesce(sum(gap), 0) AS BIGINT) AS missing,
+       count(*) FILTER (gap > 0) AS gaps, coalesce(max(gap), 0) AS longest_gap
+FROM steps GROUP BY topic, "partition"
+"""
+
+# Consecutive offsets compared in one group, so that no task holds a whole topic partition.
+AUDIT_BLOCK = 100_000
+
+
+def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: records received, received again, and offsets that never came.
+
+    Offsets are compared with their neighbours block by block; the blocks of a partition, one row
+    each, are then compared with each other.
+    """
+    place = ["topic", "partition"]
+    seen = (_messages(spark, folder).groupBy(*place, "offset").agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("block", F.floor(F.col("offset") / F.lit(AUDIT_BLOCK))))
+    before = F.lag("offset").over(Window.partitionBy(*place, "block").orderBy("offset"))
+    blocks = (seen.withColumn("gap", F.coalesce(F.col("offset") - before - 1, F.lit(0)))
+              .groupBy(*place, "block").agg(
+                  F.min("offset").alias("first"), F.max("offset").alias("last"), F.count(F.lit(1)).alias("records"),
+                  F.sum("n").alias("rows"), F.sum("gap").alias("missing"), F.count_if(F.col("gap") > 0).alias("gaps"),
+                  F.max("gap").alias("longest")))
+    ended = F.lag("last").over(Window.partitionBy(*place).orderBy("block"))
+    between = blocks.withColumn("gap", F.coalesce(F.col("first") - ended - 1, F.lit(0)))
+    return between.groupBy(*place).agg(
+        F.min("first").alias("first_offset"), F.max("last").alias("last_offset"), F.sum("records").alias("records"),
+        (F.sum("rows") - F.sum("records")).alias("redelivered"),
+        (F.sum("missing") + F.sum("gap")).alias("missing"),
+        (F.sum("gaps") + F.count_if(F.col("gap") > 0)).alias("gaps"),
+        F.greatest(F.max("longest"), F.max("gap")).alias("longest_gap"))

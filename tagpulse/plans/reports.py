@@ -26,10 +26,8 @@ REPORT_COLUMNS = ["horizon_s", "window_end_s", "line_no", "line"]
 def trend_report_lines(posts: DataFrame, time_col: str, horizons: Sequence[int] = tr.HORIZONS,
                        slide_s: int = 5, k: int = tr.TOP_K) -> DataFrame:
     """(horizon_s, window_end_s, line_no, line); line 0 is the header."""
-    spark = posts.sparkSession
     counts = tr.trend_counts(posts, time_col, horizons, slide_s)
-    lo, hi = time_bounds(posts, time_col)
-    spine = tick_spine(spark, lo, hi, horizons, slide_s)
+    spine = tick_spine(time_bounds(posts, time_col), horizons, slide_s)
     totals = window_totals(counts).select("horizon_s", "window_end_s", "distinct_tags")
     headers = (spine.join(totals, ["horizon_s", "window_end_s"], "left")
                .select("horizon_s", "window_end_s", F.lit(0).cast("long").alias("line_no"),

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.functions.text import keyword_words
 from tagpulse.operators import tags as tag_ops
 from tagpulse.operators.dedup import first_delivery
-from tagpulse.operators.keywords import track
-from tagpulse.operators.ranking import first_per_pane
+from tagpulse.operators.keywords import matching_texts, track
+from tagpulse.operators.ranking import first_per_pane, top_k
 from tagpulse.operators.sketches import approx_distinct_per_window, approx_top_per_window
 from tagpulse.operators.windows import pane_counts as pane_count_op
 from tagpulse.plans import trends as tr
@@ -351,3 +352,65 @@ def keyword_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Statuses matching any active tracked keyword or phrase (the live feed's track filter)."""
     posts = _statuses(spark, folder).select("post_id", "ingested_at", "text")
     return track(posts, read_table(spark, folder, "keywords"))
+
+
+RISING_TAGS_SQL = """
+WITH tags AS (SELECT epoch_us(ingested_at) // 5000000 AS pane, tag
+              FROM (SELECT ingested_at, unnest(string_split(text, ' ')) AS tag FROM statuses)
+              WHERE starts_with(tag, '#')),
+panes AS (SELECT pane, tag, count(*) AS n FROM tags GROUP BY ALL),
+ticks AS (SELECT pane + 1 + i AS tick, tag, i, n FROM panes, unnest(range(24)) AS r(i)),
+gains AS (SELECT tick * 5 AS window_end_s, tag, CAST(coalesce(sum(n) FILTER (i < 12), 0) AS BIGINT) AS n,
+                 CAST(coalesce(sum(n) FILTER (i >= 12), 0) AS BIGINT) AS n_before FROM ticks GROUP BY ALL)
+SELECT window_end_s, row_number() OVER (PARTITION BY window_end_s ORDER BY n - n_before DESC, tag) AS rnk,
+       tag, n, n_before, n - n_before AS rise
+FROM gains WHERE n > n_before QUALIFY rnk <= 10
+"""
+
+
+def rising_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten tags that gained most over the last 60 seconds against the 60 before, at each 5-second tick.
+
+    Counts over 60 and 120 seconds come from one plan; their difference is the minute before.
+    """
+    posts = read_table(spark, folder, "statuses").select("ingested_at", "text")
+    counts = tr.trend_counts(posts, "ingested_at", (120, 60), 5)
+    recent = F.when(F.col("horizon_s") == 60, F.col("n")).otherwise(0)
+    gains = (counts.groupBy("window_end_s", "tag").agg(F.sum(recent).alias("n"), F.sum("n").alias("both"))
+             .withColumn("n_before", F.col("both") - 2 * F.col("n"))
+             .withColumn("rise", F.col("n") - F.col("n_before")).where("rise > 0"))
+    ranked = top_k(gains, ["window_end_s"], 10, n="rise")
+    return ranked.select("window_end_s", "rnk", "tag", "n", "n_before", "rise")
+
+
+KEYWORD_TOP_TAGS_SQL = """
+WITH posts AS (SELECT row_number() OVER () AS id, text, list_distinct(regexp_extract_all(lower(text), '[\\p{L}\\p{N}_]+'))
+                      AS words FROM statuses WHERE text IS NOT NULL),
+phrases AS (SELECT keyword_id, phrase, list_distinct(regexp_extract_all(lower(phrase), '[\\p{L}\\p{N}_]+')) AS words
+            FROM keywords WHERE active AND phrase IS NOT NULL),
+hits AS (SELECT keyword_id, phrase, id, text FROM phrases JOIN posts
+         ON len(phrases.words) > 0 AND list_has_all(posts.words, phrases.words)),
+sizes AS (SELECT keyword_id, count(*) AS posts FROM hits GROUP BY keyword_id),
+tags AS (SELECT keyword_id, phrase, unnest(string_split(text, ' ')) AS tag FROM hits)
+SELECT keyword_id, phrase, posts, row_number() OVER (PARTITION BY keyword_id ORDER BY count(*) DESC, tag) AS rnk,
+       tag, count(*) AS n
+FROM tags JOIN sizes USING (keyword_id) WHERE starts_with(tag, '#') GROUP BY keyword_id, phrase, posts, tag
+QUALIFY rnk <= 10
+"""
+
+
+def keyword_top_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """For each tracked keyword, the posts that match it and the ten hashtags most used in them.
+
+    Equal texts match and count alike, so each different text is matched and split once.
+    """
+    texts = (read_table(spark, folder, "statuses").where(F.col("text").isNotNull())
+             .groupBy("text").agg(F.count(F.lit(1)).alias("posts")))
+    keywords = read_table(spark, folder, "keywords").where("active").select(
+        "keyword_id", "phrase", F.array_sort(F.array_distinct(keyword_words("phrase"))).alias("phrase_words"))
+    phrases = keywords.where(F.size("phrase_words") > 0)
+    matched = matching_texts(texts, phrases.select("phrase_words").distinct()).join(texts, "text")
+    sizes = matched.groupBy("phrase_words").agg(F.sum("posts").alias("posts"))
+    tags = tag_ops.hashtags(matched, keep=["phrase_words", "posts"]).groupBy("phrase_words", "tag").agg(F.sum("posts").alias("n"))
+    return (top_k(tags, ["phrase_words"], 10).join(sizes, "phrase_words").join(phrases, "phrase_words")
+            .select("keyword_id", "phrase", "posts", "rnk", "tag", "n"))

@@ -79,9 +79,7 @@ def tick_totals(posts: DataFrame, time_col: str, horizons: Sequence[int] = HORIZ
     Ticks run from the first pane end after the earliest post to the last
     window still covering the latest post, tagged or not.
     """
-    spark = posts.sparkSession
-    lo, hi = time_bounds(posts, time_col)
-    spine = tick_spine(spark, lo, hi, horizons, slide_s)
+    spine = tick_spine(time_bounds(posts, time_col), horizons, slide_s)
     totals = window_totals(trend_counts(posts, time_col, horizons, slide_s, text))
     return (spine.join(totals, ["horizon_s", "window_end_s"], "left")
             .select("horizon_s", "window_end_s",

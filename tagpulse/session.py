@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for sessions this module builds (local runs and tests).  On a
 # cluster the jobs run in the cluster's session with its own sizing; none of
@@ -50,12 +53,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Streaming checkpoints, idempotent sinks and lineage cuts live below it so
-    that any executor, and a restarted driver, can read them.  Raises when the
-    setting is missing: a machine-local folder would not survive executor loss.
+    that any executor, and a restarted driver, can read them.  A session on one
+    machine gets a fresh temporary folder when the setting is missing.  A cluster
+    session raises: a machine-local folder would not survive executor loss.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
+
+
+def reliable(df: DataFrame) -> DataFrame:
+    """The rows computed once and kept in the shared checkpoint folder, in the same partitions."""
+    root = checkpoint_root(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(root)
+    return df.checkpoint()

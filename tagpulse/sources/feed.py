@@ -27,6 +27,8 @@ FEED_RECORD_SCHEMA = (
     "message string, _unreadable string"
 )
 
+LINE_END = "end of feed line"
+
 _ZONE = r"(?i)(z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
@@ -37,22 +39,26 @@ def _utc_timestamp(text: Column) -> Column:
 
 
 def parse_feed(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``rec`` (the parsed record) and ``route`` (status, notice or reject)."""
+    """Add ``rec`` (the parsed record) and ``route`` (status, notice or reject).
+
+    Parsing stands behind a generator: a filter on the route cannot copy it, so
+    each line is parsed once.
+    """
     rec = F.from_json(F.col(line_col), FEED_RECORD_SCHEMA,
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable"})
-    parsed = lines.withColumn("rec", rec)
+    # The record parser stops after the first object.  With the line and a closing mark as the
+    # elements of an array, the mark comes second only if nothing else follows the object.
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit(f', "{LINE_END}"]')))
+    parsed = lines.select("*", F.inline(F.array(F.struct(rec.alias("rec"), alone.alias("_alone")))))
+    one_object = (F.schema_of_variant(F.try_variant_get("_alone", "$[0]", "variant")).startswith("OBJECT")
+                  & (F.try_variant_get("_alone", "$[1]", "string") == LINE_END))
     kind_is_string = F.schema_of_variant(F.col("rec.kind")) == F.lit("STRING")
     kind = F.variant_get(F.col("rec.kind"), "$", "string")
-    # The parser flags both broken JSON and fields of the wrong type; only the
-    # rare flagged line is parsed again to tell a valid object from broken text.
-    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json(F.col(line_col))).startswith("OBJECT"),
-                           F.lit(False))
-    readable = F.col("rec").isNotNull() & (F.col("rec._unreadable").isNull() | is_object)
-    route = (F.when(~readable | F.col("rec.kind").isNull() | ~F.coalesce(kind_is_string, F.lit(False)),
-                    F.lit("reject"))
+    readable = F.coalesce(F.col("rec").isNotNull() & one_object & kind_is_string, F.lit(False))
+    route = (F.when(~readable, F.lit("reject"))
              .when(kind == F.lit("status"), F.lit("status"))
              .otherwise(F.lit("notice")))
-    return parsed.withColumn("kind", F.when(route != F.lit("reject"), kind)).withColumn("route", route)
+    return parsed.withColumns({"kind": F.when(readable, kind), "route": route}).drop("_alone")
 
 
 def feed_statuses(lines: DataFrame) -> DataFrame:

@@ -58,3 +58,16 @@ def test_notice_payloads(spark):
 def test_rejects_keep_lines_unchanged(spark):
     rejected = sorted(r["line"] for r in feed.feed_rejects(_lines(spark)).collect())
     assert rejected == sorted([LINES[7], LINES[8], LINES[9], LINES[10], LINES[11], LINES[12], LINES[13]])
+
+
+def test_text_after_the_object_rejects_the_line(spark):
+    first = '{"kind": "status", "post_id": 1}'
+    rows = [(first,), (f" {first} ",), (f"{first} junk",), (first + first,), (f"{first}, {first}",), (f"{first}]",)]
+    routed = feed.parse_feed(spark.createDataFrame(rows, "line string")).select("line", "route").collect()
+    assert [row["line"] for row in routed if row["route"] == "status"] == [first, f" {first} "]
+    assert sum(row["route"] == "reject" for row in routed) == 4
+
+
+def test_a_filter_on_the_route_does_not_parse_again(spark):
+    plan = feed.feed_statuses(_lines(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -45,18 +45,21 @@ def test_no_usable_phrase_keeps_everything(spark):
     assert kw.track(posts, _keywords(spark, ["spark"], active=False)).count() == len(TEXTS)
 
 
-def test_join_path_matches_inline_path(spark, monkeypatch):
+def test_streams_and_batches_agree_for_short_and_long_lists(spark):
     # Repeated identical rows must not add up to a phrase match.
     posts = _posts(spark, TEXTS).select("text").unionByName(_posts(spark, ["big news"]).select("text"))
-    phrases = _keywords(spark, ["spark", "big data", "rocks spark", "deal"])
-    inline = _kept(kw.track(posts, phrases))
-    monkeypatch.setattr(kw, "INLINE_PHRASES", 1)
-    joined = _kept(kw.track(posts, phrases))
-    assert inline == joined == sorted(["Spark rocks", "#spark!", "data is big", "BIG   DATA", "big deal"])
+    wanted = ["spark", "big data", "rocks spark", "deal"]
+    for phrases in (wanted, wanted + [f"filler{i} word{i}" for i in range(3000)]):
+        keywords = _keywords(spark, phrases)
+        assert _kept(kw.track(posts, keywords)) == _kept(posts.where(kw.track_condition(keywords))) == sorted(
+            ["Spark rocks", "#spark!", "data is big", "BIG   DATA", "big deal"])
 
 
-def test_repeated_posts_are_all_kept(spark, monkeypatch):
+def test_null_text_never_matches_whatever_its_entities(spark):
+    posts = spark.createDataFrame([("spark", None), (None, ["spark"])], "text string, hashtags array<string>")
+    assert _kept(kw.track(posts, _keywords(spark, ["spark"]))) == ["spark"]
+
+
+def test_repeated_posts_are_all_kept(spark):
     posts = _posts(spark, ["big data", "big data", "big"]).select("text")
-    phrases = _keywords(spark, ["big data", "x"])
-    monkeypatch.setattr(kw, "INLINE_PHRASES", 1)
-    assert _kept(kw.track(posts, phrases)) == ["big data", "big data"]
+    assert _kept(kw.track(posts, _keywords(spark, ["big data", "x"]))) == ["big data", "big data"]

@@ -28,6 +28,9 @@ CASES = [
     (status_jobs.dedup_status_trends, status_jobs.DEDUP_STATUS_TRENDS_SQL),
     (status_jobs.event_time_top_tags_60s, status_jobs.EVENT_TIME_TOP_TAGS_60S_SQL),
     (status_jobs.keyword_posts, status_jobs.KEYWORD_POSTS_SQL),
+    (status_jobs.rising_tags, status_jobs.RISING_TAGS_SQL),
+    (status_jobs.keyword_top_tags, status_jobs.KEYWORD_TOP_TAGS_SQL),
+    (message_jobs.delivery_audit, message_jobs.DELIVERY_AUDIT_SQL),
     (producer_jobs.published_messages, producer_jobs.PUBLISHED_MESSAGES_SQL),
     (producer_jobs.published_messages_once, producer_jobs.PUBLISHED_MESSAGES_ONCE_SQL),
     (producer_jobs.publish_round_trip, producer_jobs.PUBLISH_ROUND_TRIP_SQL),

@@ -25,7 +25,7 @@ def test_no_pairs_python_or_single_task_stages(spark, data_root):
     """No nested-loop or cartesian joins and no Python evaluation anywhere.
 
     A single-partition exchange appears only where message numbering adds up
-    one count per partition.
+    one count per partition, and where the bounds in time get one row per task.
     """
     import os
     from tests.test_odd import JOBS
@@ -36,4 +36,6 @@ def test_no_pairs_python_or_single_task_stages(spark, data_root):
         for banned in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
             assert banned not in plan, (job.__name__, banned)
         if job.__name__ not in numbering:
-            assert "SinglePartition" not in plan, job.__name__
+            steps = plan.splitlines()
+            for step, below in zip(steps, steps[1:]):
+                assert "SinglePartition" not in step or "partial_min(unix_micros" in below, job.__name__

@@ -58,3 +58,11 @@ def test_round_trip_law(spark, scratch):
     statuses(spark, more).write.parquet(os.path.join(folder2, "statuses.parquet"))
     got = {r["tag"]: (r["n_true"], r["n_published"]) for r in producer_jobs.publish_round_trip(spark, folder2).collect()}
     assert got == {"#a": (3, 3), "#b": (1, 3)}
+
+
+def test_keys_have_no_gaps_or_repeats_when_many_rows_share_the_order(spark):
+    # Partition bounds are sampled once tables are large; 200,000 rows are.
+    rows = spark.range(200_000).select((F.col("id") % 977).alias("t"), F.rand(1).alias("text"))
+    numbered = publish.number_rows(rows, [F.col("t")], num_partitions=8)
+    assert numbered.select(F.min("seq"), F.max("seq"), F.countDistinct("seq"), F.count("text")).first() == (
+        0, 199_999, 200_000, 200_000)
