@@ -32,7 +32,8 @@ def main(argv=None) -> None:
     p.add_argument("--out", required=True)
     p.add_argument("--slide", type=int, default=5)
     p.add_argument("--horizons", default="60,10")
-    p.add_argument("--delay", default="0 seconds", help="watermark delay on the event time")
+    p.add_argument("--delay", help="watermark delay on the event time; by default none, but for broker records "
+                                   f"{jobs.BROKER_DELAY}, as their clocks differ")
     p.add_argument("--once-per-position", action="store_true", help="count each broker record once")
     p.add_argument("--heartbeat", action="store_true",
                    help="add clock heartbeats so idle ticks still report (statuses and envelopes, whose "
@@ -46,6 +47,7 @@ def main(argv=None) -> None:
     horizons = [int(h) for h in args.horizons.split(",")]
     topics = args.topics.split(",")
     time_col = TIME_COLUMN[args.source]
+    args.delay = args.delay or (jobs.BROKER_DELAY if args.source == "messages" else "0 seconds")
     delay = args.delay
     if args.source == "statuses":
         stream = jobs.status_stream(spark, args.input)
