@@ -12,18 +12,14 @@ def first_delivery(statuses: DataFrame, key: str = "post_id", time_col: str = "i
 
     Rows that still tie are told apart by their remaining columns in order
     (nulls first), so the kept row does not depend on task timing.
-    ``min_by`` is an ordinary aggregate, so duplicates collapse in the
+    The least row is an ordinary aggregate, so duplicates collapse in the
     map-side partial aggregate and a status delivered very often still
     ships one row per map task.
     """
     cols = statuses.columns
-    rest = [c for c in cols if c not in (key, time_col, text)]
-    keys = [F.col(time_col)]
-    for c in [text] + rest:
-        keys += [F.col(c).isNotNull(), F.col(c)]
-    order = F.struct(*keys)
-    best = F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row")
-    return statuses.groupBy(key).agg(best).select(*[F.col("_row." + c).alias(c) for c in cols])
+    order = [time_col, text, *(c for c in cols if c not in (key, time_col, text))]
+    least = F.min(F.struct(*order)).alias("_row")
+    return statuses.groupBy(key).agg(least).select(*(key if c == key else F.col(f"_row.{c}").alias(c) for c in cols))
 
 
 def merge_deliveries(table: DataFrame, new: DataFrame, **kw) -> DataFrame:

@@ -53,9 +53,8 @@ def approx_top_per_window(tags: DataFrame, time_col: str, horizon_s: int, slide_
                .select((F.col("pane_end_s") + F.col("shift")).alias("window_end_s"), "sk"))
     merged = (shifted.groupBy("window_end_s")
               .agg(F.expr(f"approx_top_k_combine(sk, {int(max_items)})").alias("sk")))
-    # Ask the sketch for more than k so ties at the cut are ranked by tag, not sketch order.
-    wide = max(4 * k, k + 20)
+    # Ask for every tracked item, so that ties at the cut are ranked by tag, not sketch order.
     items = merged.select("window_end_s",
-                          F.explode(F.expr(f"approx_top_k_estimate(sk, {wide})")).alias("it"))
+                          F.explode(F.expr(f"approx_top_k_estimate(sk, {int(max_items)})")).alias("it"))
     est = items.select("window_end_s", F.col("it.item").alias("tag"), F.col("it.count").cast("long").alias("n_est"))
     return top_k(est, ["window_end_s"], k, n="n_est").select("window_end_s", "rnk", "tag", "n_est")

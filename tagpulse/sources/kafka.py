@@ -8,6 +8,8 @@ functions raise when the query starts.
 
 from __future__ import annotations
 
+import json
+
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,18 +66,9 @@ def write_batch(messages: DataFrame, servers: str, topic: str, acks: str = "all"
      .save())
 
 
-def starting_offsets_json(starts: DataFrame, max_partitions: int = 100_000) -> str:
-    """A ``startingOffsets`` value from a (topic, partition, start_offset) table.
-
-    The table has one row per topic partition, so it is collected to build
-    the reader option; more than ``max_partitions`` rows is refused rather
-    than pulled onto the driver.
-    """
-    import json
-    rows = starts.select("topic", "partition", "start_offset").limit(max_partitions + 1).collect()
-    if len(rows) > max_partitions:
-        raise ValueError(f"more than {max_partitions} topic partitions")
+def starting_offsets_json(starts: DataFrame) -> str:
+    """A ``startingOffsets`` value from a (topic, partition, start_offset) table, one row per topic partition."""
     spec: dict = {}
-    for r in rows:
+    for r in starts.select("topic", "partition", "start_offset").collect():
         spec.setdefault(r["topic"], {})[str(r["partition"])] = int(r["start_offset"])
     return json.dumps(spec, sort_keys=True)

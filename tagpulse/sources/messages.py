@@ -51,10 +51,9 @@ def from_offsets(messages: DataFrame, topics: Iterable[str], starts: DataFrame)
 
     ``starts`` holds (topic, partition, start_offset), one row per partition;
     partitions without a start are read from their beginning, as a reader
-    with ``startingOffsets`` does for partitions it was not given.  The start
-    table has one row per partition, so the join broadcasts it.
+    with ``startingOffsets`` does for partitions it was not given.
     """
     chosen = subscribe(messages, topics)
-    joined = chosen.join(F.broadcast(starts), ["topic", "partition"], "left")
+    joined = chosen.join(starts, ["topic", "partition"], "left")
     kept = joined.where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
     return once_per_position(kept.drop("start_offset"))

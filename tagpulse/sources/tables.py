@@ -36,8 +36,8 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the landed table ``name`` below ``folder``.
 
-    Known tables are read with their fixed schema, so a file with an extra
-    column or a drifted type fails at the scan instead of deep in a job.
+    Known tables are read with their fixed schema: a drifted type fails at the
+    scan instead of deep in a job, and further columns are left unread.
     """
     reader = spark.read
     if name in SCHEMAS:
