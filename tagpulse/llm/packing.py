@@ -8,16 +8,16 @@ import numpy as np
 import pyarrow as pa
 
 
-def pack_integers(values: np.ndarray) -> bytes:
-    """Unsigned 32-bit integers, compressed byte plane by byte plane (the high bytes are mostly zero)."""
-    planes = np.ascontiguousarray(values, dtype="<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def pack_integers(values: np.ndarray, width: int = 4) -> bytes:
+    """Unsigned integers of ``width`` bytes, compressed byte plane by byte plane (the high bytes are mostly zero)."""
+    planes = np.ascontiguousarray(values, dtype=f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
     return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def unpack_integers(packed: bytes) -> np.ndarray:
+def unpack_integers(packed: bytes, width: int = 4) -> np.ndarray:
     n = int.from_bytes(packed[:8], "little")
-    planes = pa.decompress(packed[8:], decompressed_size=4 * n, codec="zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, n).T).view("<u4").ravel()
+    planes = pa.decompress(packed[8:], decompressed_size=width * n, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, n).T).view(f"<u{width}").ravel()
 
 
 def pack_strings(values: list[bytes]) -> bytes:
