@@ -104,15 +104,36 @@ class Page:
             inside.append(inside[parent] or tag in MAIN)
         return inside
 
+    def article_holders(self) -> set[int]:
+        """Elements whose names do not make them side elements: articles, and what surrounds the page's main one.
+
+        That is the first or the longest.  Articles inside an article are comments or the like, as HTML defines them.
+        """
+        articles = [i for i, tag in enumerate(self.tags) if tag == "article"]
+        surrounded = [i for i, tag in enumerate(self.tags) if tag == "main"] + articles[:1]
+        if articles:
+            surrounded.append(max(articles, key=lambda i: self.ends[i] - self.starts[i]))
+        holders = set()
+        for element in surrounded:
+            while element > 0:
+                holders.add(element)
+                element = self.parents[element]
+        end = 0
+        for i in articles:
+            if self.starts[i] >= end:
+                holders.add(i)
+                end = self.ends[i]
+        return holders
+
     def text(self, template: set[int]) -> str:
         """The blocks of the article, or of the whole page if it marks none, without template and side elements."""
-        inside = self.within_main()
+        inside, holders = self.within_main(), self.article_holders()
         dropped = [False]
         for i in range(1, len(self.tags)):
             tag, names = self.tags[i], " ".join(NAMES.findall(self.attributes[i]))
             dropped.append(dropped[self.parents[i]] or i in template or tag in NO_ARTICLE_TAGS
                            or tag == "header" and not inside[i]
-                           or tag not in ("html", "body", "main") and bool(NO_ARTICLE_NAMES.search(names)))
+                           or tag not in ("html", "body") and i not in holders and bool(NO_ARTICLE_NAMES.search(names)))
         marked = any(here and not gone for here, gone in zip(inside, dropped))
         lines = (" ".join("".join(parts).split()) for element, parts in self.blocks
                  if not dropped[element] and (inside[element] or not marked))

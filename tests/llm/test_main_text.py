@@ -14,6 +14,14 @@ def test_side_elements_markup_and_references():
     assert text_of(html) == "Title & more\nFirst line\nSecond line end\none\ntwo"
 
 
+def test_names_of_an_article_or_its_surroundings_do_not_drop_it():
+    assert text_of('<div class="content-sidebar-wrap"><main><p>Story</main><div class="sidebar">Side</div></div>') == "Story"
+    assert text_of('<article class="post has-sidebar"><p>One</article><article class="comments-open"><p>Two</article>') \
+        == "One\nTwo"
+    assert text_of('<main><div class="share-wrap"><article><p>Story</article></div>'
+                   '<div id="comments"><article><p>Nice!</article></div></main>') == "Story"
+
+
 def test_pages_without_an_article_or_with_broken_markup():
     assert text_of("<p>a</div></p></b>b<p>c < d") == "a\nb\nc < d"
     assert text_of("plain & simple") == "plain & simple"
