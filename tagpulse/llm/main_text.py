@@ -2,8 +2,8 @@
 
 1. Every block element of a page (a subtree of its markup) is hashed, and Spark counts
    the hashes per host.
-2. A subtree that recurs on many pages of a host, around different articles, belongs to the
-   template and is deleted from each of them.
+2. A subtree that recurs around many different articles of a host, and around a good share of
+   all that it has, belongs to the template and is deleted from each page.
 3. The rest of the page loses the elements whose tag or name says that they are no
    article (menus, forms, adverts, comments), which also covers hosts with few pages.
 
@@ -26,6 +26,9 @@ from tagpulse.llm.stored import stored
 # Different articles around which a subtree must recur on a host to be template.
 TEMPLATE_PAGES = 10
 
+# Share of the host's different articles that it also takes: what fewer have in common may be their content.
+TEMPLATE_SHARE = 0.1
+
 # Elements that start a block of text; all other tags stand inside one.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption tr summary".split())
 CONTAINERS = frozenset("html head body main article section div nav header footer aside form ul ol dl table thead "
@@ -141,22 +144,27 @@ class Page:
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's containers with a hash of their host and markup, and one of the article that they surround."""
+    """Each page's containers with a hash of their host and markup, and one of the article that they surround.
+
+    The page itself is element 0, with its host's hash in place of the markup's: it recurs around all articles.
+    """
     for batch in batches:
-        rows, places, hashes, articles = [], [], [], []
+        rows, places, hashes, articles, sites = [], [], [], [], []
         for row, (html, host) in enumerate(zip(batch["html"].to_pylist(), batch["host"].to_pylist())):
             page, site = Page(html), xxh3_64_intdigest(host)
             source = [html[a:b] for a, b in zip(page.starts, page.ends)]
             article = xxh3_64_intdigest(next((s for s, tag in zip(source, page.tags) if tag in MAIN), html))
             for i, tag in enumerate(page.tags):
-                if tag in CONTAINERS and tag not in ("html", "head", "body", *MAIN):
+                if i == 0 or tag in CONTAINERS and tag not in ("html", "head", "body", *MAIN):
                     rows.append(row)
                     places.append(i)
-                    hashes.append(xxh3_64_intdigest(source[i], site) - 2**63)
+                    hashes.append((xxh3_64_intdigest(source[i], site) if i else site) - 2**63)
                     articles.append(article - 2**63)
+                    sites.append(site - 2**63)
         yield pa.RecordBatch.from_arrays(
             [batch["page"].take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()),
-             pa.array(hashes, pa.int64()), pa.array(articles, pa.int64())], ["page", "element", "subtree", "article"])
+             pa.array(hashes, pa.int64()), pa.array(articles, pa.int64()), pa.array(sites, pa.int64())],
+            ["page", "element", "subtree", "article", "site"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +181,7 @@ def host_of(url: Column) -> Column:
 
 
 def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, id_col: str = "page_id",
-                      url_col: str = "url", html_col: str = "html") -> DataFrame:
+                      url_col: str = "url", html_col: str = "html", template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """Columns page_id, url and text for every row.
 
     Inside a block white space becomes one space; blocks follow in page order, one a line.  A null,
@@ -188,9 +196,12 @@ def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, id
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), html.alias("html"),
                         F.xxhash64(F.col(id_col), html).alias("page"))
     subtrees = stored(rows.select("page", host_of(F.col("url")).alias("host"), "html").mapInArrow(
-        _subtrees, "page long, element int, subtree long, article long"), "subtrees")
-    template = stored(subtrees.groupBy("subtree").agg(F.countDistinct("article").alias("n"))
-                      .where(F.col("n") >= template_pages).select("subtree"), "template")
+        _subtrees, "page long, element int, subtree long, article long, site long"), "subtrees")
+    recurring = stored(subtrees.groupBy("site", "subtree").agg(F.countDistinct("article").alias("n"))
+                       .where(F.col("n") >= template_pages), "recurring")
+    hosts = recurring.where("subtree = site").select("site", F.col("n").alias("articles"))
+    template = recurring.where("subtree <> site").join(hosts, "site").where(
+        F.col("n") >= template_share * F.col("articles")).select("subtree")
     found = stored(subtrees.select("page", "element", "subtree").join(template, "subtree")
                    .groupBy("page").agg(F.collect_set("element").alias("template")), "found")
     return (rows.join(found, "page", "left").select("page_id", "url", "html", "template")

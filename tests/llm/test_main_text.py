@@ -42,3 +42,11 @@ def test_template_of_a_host_goes_and_repeated_quotes_stay(spark):
     assert found[13] == "Subscribe today\nStory 13\nWe quote this often."
     assert (found[15], found[16], found[17]) == ("", "", "alone")
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_a_block_that_few_of_a_hosts_articles_share_stays(spark):
+    rows = [(i, f"http://big.example/{i}", f"<div>Menu</div><article><p>Story {i}</p>"
+             + "<ul><li>Shared list</ul>" * (i < 12) + "</article>") for i in range(150)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {row.page_id: row.text for row in extract_main_text(pages).collect()}
+    assert (found[3], found[140]) == ("Story 3\nShared list", "Story 140")
