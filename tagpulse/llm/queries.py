@@ -8,8 +8,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import byte_bpe, contamination, language_model, main_text, near_dedup, quality_rules, secret_scan, sharding, token_counts, warc
-from tagpulse.llm.stored import new_folder
+from tagpulse.llm import (
+    byte_bpe, chat_format, contamination, language_model, main_text, merkle, near_dedup, quality_rules, secret_scan,
+    sharding, token_counts, warc, whitening,
+)
+from tagpulse.llm.stored import new_folder, stored
 
 SHARDS = 8
 
@@ -105,3 +108,37 @@ def pitman_yor_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = language_model.score_texts(table(spark, folder, "documents"), held_out(F.col("doc_id")))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def manifest_audit(docs: DataFrame, text_now: str) -> DataFrame:
+    """Every document's proof in a manifest of all documents, and whether its text is still the one proved.
+
+    ``text_now`` names the column with the text as found now.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    proved = merkle.prove_rows(docs, fields, seen={"text": text_now})
+    others = F.array_join(F.transform("steps", lambda step: merkle.hex_text(step["others"])), "")
+    digests = {name: merkle.hex_text(F.col(name)) for name in ("leaf", "subroot", "root", "folded_root")}
+    return proved.select("doc_id", digests["leaf"].alias("leaf"), digests["subroot"].alias("subroot"),
+                         digests["root"].alias("root"), F.sha2(others, 256).alias("proof_sha256"),
+                         digests["folded_root"].alias("folded_root"),
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every complete embedding on the eight strongest components of all of them, each of variance one."""
+    return whitening.fit_and_whiten(table(spark, folder, "embeddings")).withColumn(
+        "deviation", F.col("deviation").cast("long"))
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Every conversation as training text, described by what can be read back from that text.
+
+    The turns' digest runs over a conversation in order, so the parts of a very long one are read
+    by one task, but never held together.
+    """
+    formatted = stored(chat_format.format_conversations(turns), "chats")
+    parts = (formatted.where(~F.col("whole")).repartition("conversation")
+             .sortWithinPartitions("conversation", "part"))
+    return chat_format.describe_conversations(formatted.where("whole").unionByName(parts)).withColumnRenamed(
+        "conversation", "conv_id")
