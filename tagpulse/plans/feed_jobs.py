@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagpulse.operators import post_table
 from tagpulse.operators.keywords import track
 from tagpulse.plans import trends as tr
 from tagpulse.plans.reports import store_lines, trend_report_lines
 from tagpulse.sources import feed
-from tagpulse.sources.tables import read_table
+from tagpulse.session import fresh_folder
+from tagpulse.sources.tables import read_table, time_spans
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +32,17 @@ def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_rejects(_lines(spark, folder))
 
 
+def current_feed_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's posts as its notices leave them: deleted ones gone, scrubbed users' locations blank.
+
+    The backlog is merged in two runs, as a scheduled job would go on merging new lines.
+    """
+    root = fresh_folder(spark, "feed-posts")
+    for run, lines in enumerate(time_spans(_lines(spark, folder), "received_at", 2)):
+        post_table.merge_lines(lines, root, run)
+    return post_table.current_posts(spark, root)
+
+
 def tracked_feed_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """Feed statuses that match the active tracked keywords."""
     statuses = feed.feed_statuses(_lines(spark, folder))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A path below the shared checkpoint folder that no other run uses."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 def reliable(df: DataFrame) -> DataFrame:
     """The rows computed once and kept in the shared checkpoint folder, in the same partitions."""
     root = checkpoint_root(df.sparkSession)

@@ -11,7 +11,7 @@ exactly one of three outputs:
   inspection instead of failing the job.
 
 A field of the wrong JSON type (say a quoted ``post_id``) does not reject the
-line; that field alone reads as null.
+line; that field alone reads as null.  Of a repeated key, the last value counts.
 """
 
 from __future__ import annotations
@@ -24,11 +24,9 @@ from pyspark.sql import functions as F
 FEED_RECORD_SCHEMA = (
     "kind variant, post_id bigint, user_id bigint, ts string, text string, "
     "hashtags array<string>, status_id bigint, limited bigint, up_to_status_id bigint, "
-    "message string, _unreadable string"
+    "message string, geo struct<lat double, lon double>"
 )
 
-LINE_END = "end of feed line"
-
 _ZONE = r"(?i)(z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
@@ -38,23 +36,29 @@ def _utc_timestamp(text: Column) -> Column:
     return zoned.try_cast("timestamp")
 
 
+def _is_one_object(line: Column) -> Column:
+    """Whether the text is one JSON object and nothing else; keys may repeat.
+
+    Spark's parsers stop after the first value.  So the line is put into an array and
+    into an object.  Text after the value can end one of the two early, but not both.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"line":'), line, F.lit("}")))) == 1
+    return in_array & in_object & F.ltrim(line, F.lit(" \t\r\n")).startswith("{")
+
+
 def parse_feed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``rec`` (the parsed record) and ``route`` (status, notice or reject).
 
     Parsing stands behind a generator: a filter on the route cannot copy it, so
     each line is parsed once.
     """
-    rec = F.from_json(F.col(line_col), FEED_RECORD_SCHEMA,
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable"})
-    # The record parser stops after the first object.  With the line and a closing mark as the
-    # elements of an array, the mark comes second only if nothing else follows the object.
-    alone = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit(f', "{LINE_END}"]')))
-    parsed = lines.select("*", F.inline(F.array(F.struct(rec.alias("rec"), alone.alias("_alone")))))
-    one_object = (F.schema_of_variant(F.try_variant_get("_alone", "$[0]", "variant")).startswith("OBJECT")
-                  & (F.try_variant_get("_alone", "$[1]", "string") == LINE_END))
+    line = F.col(line_col)
+    rec = F.from_json(line, FEED_RECORD_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    parsed = lines.select("*", F.inline(F.array(F.struct(rec.alias("rec"), _is_one_object(line).alias("_alone")))))
     kind_is_string = F.schema_of_variant(F.col("rec.kind")) == F.lit("STRING")
     kind = F.variant_get(F.col("rec.kind"), "$", "string")
-    readable = F.coalesce(F.col("rec").isNotNull() & one_object & kind_is_string, F.lit(False))
+    readable = F.coalesce(F.col("_alone") & kind_is_string, F.lit(False))
     route = (F.when(~readable, F.lit("reject"))
              .when(kind == F.lit("status"), F.lit("status"))
              .otherwise(F.lit("notice")))
@@ -98,6 +102,17 @@ def write_quarantine(lines: DataFrame, path: str) -> None:
     feed_rejects(lines).write.mode("append").parquet(path)
 
 
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its route, its kind (null for rejects) and the typed fields of its record."""
+    rec = F.col("rec")
+    return parse_feed(lines).select(
+        "route", "kind", "file_name", "received_at", "line", rec["post_id"].alias("post_id"),
+        rec["user_id"].alias("user_id"), _utc_timestamp(rec["ts"]).alias("ts"), rec["text"].alias("text"),
+        rec["hashtags"].alias("hashtags"), rec["geo"]["lat"].alias("lat"), rec["geo"]["lon"].alias("lon"),
+        rec["status_id"].alias("status_id"), rec["limited"].alias("limited"),
+        rec["up_to_status_id"].alias("up_to_status_id"), rec["message"].alias("message"))
+
+
 def land_feed(lines: DataFrame, path: str, mode: str = "append") -> None:
     """Parse feed lines once and land every line under ``path/route=<status|notice|reject>``.
 
@@ -105,16 +120,8 @@ def land_feed(lines: DataFrame, path: str, mode: str = "append") -> None:
     a table of its own (see ``read_landed_route``).  Rejected lines keep
     their raw text for inspection.
     """
-    parsed = parse_feed(lines)
-    out = parsed.select(
-        "route", "kind", "file_name", "received_at",
-        F.when(F.col("route") == "reject", F.col("line")).alias("line"),
-        F.col("rec.post_id").alias("post_id"), F.col("rec.user_id").alias("user_id"),
-        _utc_timestamp(F.col("rec.ts")).alias("ts"), F.col("rec.text").alias("text"),
-        F.col("rec.hashtags").alias("hashtags"), F.col("rec.status_id").alias("status_id"),
-        F.col("rec.limited").alias("limited"), F.col("rec.up_to_status_id").alias("up_to_status_id"),
-        F.col("rec.message").alias("message"))
-    out.write.mode(mode).partitionBy("route").parquet(path)
+    raw = F.when(F.col("route") == "reject", F.col("line"))
+    typed_lines(lines).withColumn("line", raw).write.mode(mode).partitionBy("route").parquet(path)
 
 
 _ROUTE_COLUMNS = {

@@ -68,6 +68,16 @@ def test_text_after_the_object_rejects_the_line(spark):
     assert sum(row["route"] == "reject" for row in routed) == 4
 
 
+def test_keys_may_repeat_and_the_last_value_counts(spark):
+    rows = [('{"kind": "delete", "kind": "status", "post_id": 1, "post_id": 2}',),
+            ('{"kind": "status", "post_id": 3, "place": {"x": 1, "x": 2}}',),
+            ('{"kind": "status", "post_id": 6}, "end of feed line"',), ('{"kind": "status", "post_id": 6}} x',),
+            ('{"kind": "status", "post_id": 6}] x',), ("{'kind': 'status'}",)]
+    routed = feed.parse_feed(spark.createDataFrame(rows, "line string")).select("route", "rec.post_id").collect()
+    assert [tuple(row) for row in routed[:2]] == [("status", 2), ("status", 3)]
+    assert {row["route"] for row in routed[2:]} == {"reject"}
+
+
 def test_a_filter_on_the_route_does_not_parse_again(spark):
     plan = feed.feed_statuses(_lines(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
