@@ -5,70 +5,65 @@ words.  Words are maximal runs of letters, digits or '_', lower-cased, so
 case and word order inside a phrase do not matter, and ``#spark!`` matches
 ``spark`` while ``sparkle`` does not.  Accents do matter.  Phrases without
 words are ignored; when no phrase remains, everything is kept.
+
+A post is matched where it is read, without a shuffle.  A phrase's key is its words in
+order, one space between them.  The post's words are taken in the same order, and
+beginnings of phrases grow by one word at a time as long as a phrase begins that way.
+Every step is a look-up in a hash set, so a post's cost depends on the phrases that its
+words begin, not on the length of the list.  The list itself travels with the query:
+it is read when the query is defined and must fit into the memory of each process.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.text import keyword_words
-
+from tagpulse.functions.text import WORD_PATTERN, keyword_words
 
-def active_phrases(keywords: DataFrame) -> DataFrame:
-    """(phrase_words): distinct non-empty word sets of the active keywords."""
-    words = F.array_sort(F.array_distinct(keyword_words("phrase")))
-    return (keywords.where(F.col("active"))
-            .select(words.alias("phrase_words"))
-            .where(F.size("phrase_words") > 0)
-            .distinct())
 
+def phrase_key(phrase: str | Column) -> Column:
+    """The phrase's different words in code-point order, one space between them; empty without words."""
+    return F.array_join(F.array_sort(F.array_distinct(keyword_words(phrase))), " ")
 
-def _matches_any(post_words: Column, phrases: list[list[str]]) -> Column:
-    literal = F.from_json(F.lit(json.dumps(phrases)), "array<array<string>>")
-    return F.exists(literal, lambda p: F.forall(p, lambda w: F.array_contains(post_words, w)))
 
+def active_phrases(keywords: DataFrame) -> list[str]:
+    """The different keys of the active keywords that have words."""
+    keys = keywords.where("active").select(phrase_key("phrase").alias("key")).where("key != ''").distinct()
+    return sorted(row["key"] for row in keys.collect())
 
-def _inline_condition(lists: list[list[str]], text: str) -> Column:
-    # First keep only the post's words that occur in some phrase (one hash-set
-    # intersection per row), then test the phrases against that small set.  The
-    # transform binds the set once per row: the lambda receives it as ``hits``.
-    vocabulary = sorted({w for p in lists for w in p})
-    known = F.from_json(F.lit(json.dumps(vocabulary)), "array<string>")
-    hits = F.array_intersect(keyword_words(text), known)
-    bound = F.transform(F.array(hits), lambda found: _matches_any(found, lists))
-    return F.coalesce(F.element_at(bound, 1), F.lit(False))
 
+def matched_phrases(phrases: Iterable[str], text: str = "text") -> Column:
+    """The keys among ``phrases`` whose words the text holds; null for a null text."""
+    phrases = list(phrases)
+    if not phrases:
+        return F.array().cast("array<string>")
+    beginnings = {key[:end] for key in phrases for end in range(1, len(key) + 1) if key[end:end + 1] in ("", " ")}
+    words = {word for key in phrases for word in key.split(" ")}
 
-def track_condition(keywords: DataFrame, text: str = "text") -> Column | None:
-    """The track filter as one column expression, or None when every post is kept.
+    def one_of(values: Iterable[str]) -> str:
+        # Words hold letters, digits and '_' only, so they need no quoting.
+        return ", ".join(f"'{value}'" for value in sorted(values))
 
-    For streams, which cannot join a post's words back together.  The keyword list is
-    read once, when the query is defined, and travels with the query.
-    """
-    phrases = [list(row["phrase_words"]) for row in active_phrases(keywords).collect()]
-    return _inline_condition(phrases, text) if phrases else None
+    return F.expr(f"""
+        aggregate(
+            array_sort(filter(array_distinct(transform(regexp_extract_all(`{text}`, r'{WORD_PATTERN}', 0), w -> lower(w))),
+                              w -> w IN ({one_of(words)}))),
+            cast(array() AS array<string>),
+            (begun, w) -> concat(begun, filter(transform(concat(array(''), begun), b -> ltrim(concat(b, ' ', w))),
+                                               b -> b IN ({one_of(beginnings)}))),
+            begun -> filter(begun, b -> b IN ({one_of(phrases)})))""")
 
 
-def matching_texts(texts: DataFrame, phrases: DataFrame, text: str = "text") -> DataFrame:
-    """(text, phrase_words): every different text with each phrase whose words it holds."""
-    words = phrases.select("phrase_words", F.explode("phrase_words").alias("_word"))
-    found = texts.select(text).where(F.col(text).isNotNull()).distinct().select(
-        text, F.explode(F.array_distinct(keyword_words(text))).alias("_word"))
-    return (found.join(words, "_word").groupBy(text, "phrase_words").agg(F.count(F.lit(1)).alias("_got"))
-            .where(F.col("_got") == F.size("phrase_words")).select(text, "phrase_words"))
+def track_condition(keywords: DataFrame, text: str = "text") -> Column | None:
+    """The track filter as one column expression, for tables and streams; None when every post is kept."""
+    phrases = active_phrases(keywords)
+    return F.coalesce(F.size(matched_phrases(phrases, text)) > 0, F.lit(False)) if phrases else None
 
 
 def track(posts: DataFrame, keywords: DataFrame, text: str = "text") -> DataFrame:
-    """Posts whose words contain all words of at least one active phrase.
-
-    A match depends on the text alone, so each different text is matched once, by
-    a join on words that takes lists of any length.
-    """
-    phrases = active_phrases(keywords)
-    if phrases.isEmpty():
-        return posts
-    return posts.join(matching_texts(posts, phrases, text).select(text).distinct(), text, "left_semi").select(
-        *posts.columns)
+    """Posts whose words contain all words of at least one active phrase."""
+    keep = track_condition(keywords, text)
+    return posts if keep is None else posts.where(keep)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tagpulse.functions.text import keyword_words
 from tagpulse.operators import tags as tag_ops
 from tagpulse.operators.dedup import first_delivery
-from tagpulse.operators.keywords import matching_texts, track
+from tagpulse.operators.keywords import active_phrases, matched_phrases, phrase_key, track
 from tagpulse.operators.ranking import first_per_pane, top_k
 from tagpulse.operators.sketches import approx_distinct_per_window, approx_top_per_window
 from tagpulse.operators.windows import pane_counts as pane_count_op
@@ -400,17 +400,12 @@ QUALIFY rnk <= 10
 
 
 def keyword_top_tags(spark: SparkSession, folder: str) -> DataFrame:
-    """For each tracked keyword, the posts that match it and the ten hashtags most used in them.
-
-    Equal texts match and count alike, so each different text is matched and split once.
-    """
-    texts = (read_table(spark, folder, "statuses").where(F.col("text").isNotNull())
-             .groupBy("text").agg(F.count(F.lit(1)).alias("posts")))
-    keywords = read_table(spark, folder, "keywords").where("active").select(
-        "keyword_id", "phrase", F.array_sort(F.array_distinct(keyword_words("phrase"))).alias("phrase_words"))
-    phrases = keywords.where(F.size("phrase_words") > 0)
-    matched = matching_texts(texts, phrases.select("phrase_words").distinct()).join(texts, "text")
-    sizes = matched.groupBy("phrase_words").agg(F.sum("posts").alias("posts"))
-    tags = tag_ops.hashtags(matched, keep=["phrase_words", "posts"]).groupBy("phrase_words", "tag").agg(F.sum("posts").alias("n"))
-    return (top_k(tags, ["phrase_words"], 10).join(sizes, "phrase_words").join(phrases, "phrase_words")
+    """For each tracked keyword, the posts that match it and the ten hashtags most used in them."""
+    keywords = read_table(spark, folder, "keywords")
+    phrases = keywords.where("active").select("keyword_id", "phrase", phrase_key("phrase").alias("key")).where("key != ''")
+    found = F.explode(matched_phrases(active_phrases(keywords))).alias("key")
+    matched = read_table(spark, folder, "statuses").select("text", found)
+    sizes = matched.groupBy("key").agg(F.count(F.lit(1)).alias("posts"))
+    tags = tag_ops.hashtags(matched, keep=["key"]).groupBy("key", "tag").agg(F.count(F.lit(1)).alias("n"))
+    return (top_k(tags, ["key"], 10).join(sizes, "key").join(phrases, "key")
             .select("keyword_id", "phrase", "posts", "rnk", "tag", "n"))

@@ -63,3 +63,17 @@ def test_null_text_never_matches_whatever_its_entities(spark):
 def test_repeated_posts_are_all_kept(spark):
     posts = _posts(spark, ["big data", "big data", "big"]).select("text")
     assert _kept(kw.track(posts, _keywords(spark, ["big data", "x"]))) == ["big data", "big data"]
+
+
+def test_every_matched_phrase_is_found_whatever_words_it_shares_with_others(spark):
+    phrases = ["a", "a b", "b a c", "c", "b d", "x a", "É_1 a"]
+    rows = {"a b c": ["a", "a b", "a b c", "c"], "d B": ["b d"], "c é_1 A a": ["a", "a é_1", "c"], "": [], "zz": []}
+    keywords = _keywords(spark, phrases)
+    found = spark.createDataFrame([(t,) for t in rows], "text string").select(
+        "text", kw.matched_phrases(kw.active_phrases(keywords)).alias("keys"))
+    assert {r["text"]: sorted(r["keys"]) for r in found.collect()} == rows
+
+
+def test_texts_are_matched_without_a_shuffle(spark):
+    tracked = kw.track(_posts(spark, TEXTS), _keywords(spark, ["spark", "big data"]))
+    assert "Exchange" not in tracked._jdf.queryExecution().executedPlan().toString()
