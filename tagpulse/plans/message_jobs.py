@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagpulse.functions.timecols import pane_end_seconds
+from tagpulse.operators import intake
 from tagpulse.operators.ranking import first_per_pane
 from tagpulse.operators.windows import volume
+from tagpulse.plans import corrections
 from tagpulse.plans import trends as tr
 from tagpulse.plans.reports import trend_report_lines, volume_report_lines
+from tagpulse.session import fresh_folder
 from tagpulse.sources import messages as msg
 from tagpulse.sources.tables import read_table
 
@@ -169,3 +173,38 @@ def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
         (F.sum("missing") + F.sum("gap")).alias("missing"),
         (F.sum("gaps") + F.count_if(F.col("gap") > 0)).alias("gaps"),
         F.greatest(F.max("longest"), F.max("gap")).alias("longest_gap"))
+
+
+def _landing_runs(landed: DataFrame, every_s: int) -> list[tuple[int, DataFrame]]:
+    """The end of each run, a multiple of ``every_s``, and the rows that landed in it; runs without rows are left out."""
+    ends = landed.select(pane_end_seconds("landed_at", every_s).alias("end")).distinct().collect()
+    time = F.col("landed_at")
+    return [(end, landed.where((time >= F.timestamp_seconds(F.lit(end - every_s))) & (time < F.timestamp_seconds(F.lit(end)))))
+            for end in sorted(row["end"] for row in ends)]
+
+
+INTAKE_RUN_S = 900
+
+
+def topic_intake_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Broker topics taken in by quarter-hourly runs: what came new, again or late in each of them."""
+    root = fresh_folder(spark, "intake")
+    for end, rows in _landing_runs(read_table(spark, folder, "landed_messages"), INTAKE_RUN_S):
+        intake.take_in(rows, root, end // INTAKE_RUN_S)
+    return intake.read_reports(spark, root).select(
+        (F.col("run").cast("long") * INTAKE_RUN_S).alias("run_end_s"), "topic", "partition", "new_records", "repeated",
+        "filled", "missing")
+
+
+def corrected_trends(spark: SparkSession, folder: str, every_s: int = 3600) -> DataFrame:
+    """Each tick's top ten as published a minute later, beside the one over all records, late ones included."""
+    root = fresh_folder(spark, "corrections")
+    runs = _landing_runs(read_table(spark, folder, "landed_messages"), every_s)
+    since = None
+    for number, (end, rows) in enumerate(runs, 1):
+        run, until = end // every_s, end if number < len(runs) else None
+        intake.take_in(rows, root, run)
+        new = intake.read_records(spark, root).where(F.col("run") == run).drop("run")
+        corrections.publish_run(new, root, run, since, until)
+        since = end
+    return corrections.read_corrected(spark, root)

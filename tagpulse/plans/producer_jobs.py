@@ -13,8 +13,18 @@ from pyspark.sql import functions as F
 from tagpulse.operators import publish
 from tagpulse.operators.keywords import track
 from tagpulse.operators.tags import hashtags
+from tagpulse.operators.windows import volume
+from tagpulse.plans import trends as tr
+from tagpulse.session import fresh_folder
 from tagpulse.sources.feed import feed_statuses
-from tagpulse.sources.tables import read_table
+from tagpulse.sources.messages import message_text
+from tagpulse.sources.tables import read_table, time_spans
+from tagpulse.sources.topics import read_topic, write_messages
+
+# Broker jobs report every two seconds.
+BROKER_SLIDE = 2
+
+TOP_SCHEMA = "horizon_s bigint, window_end_s bigint, rnk bigint, tag string, n bigint, distinct_tags bigint"
 
 PUBLISHED_MESSAGES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY ingested_at, post_id, text NULLS FIRST, entity_pos) - 1 AS VARCHAR) AS key,
@@ -76,7 +86,30 @@ def publish_tagged_posts(spark: SparkSession, folder: str) -> DataFrame:
     return publish.keyed_messages(rows, order).select("key", "post_id", "entity_pos", "value")
 
 
-def write_messages(messages: DataFrame, path: str) -> None:
-    """Write (key, value) messages to a folder in the broker record layout (binary key and value)."""
-    (messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
-     .write.mode("append").parquet(path))
+PUBLISHED_TOPIC = "posts.tracked"
+
+
+def run_publisher_topic(spark: SparkSession, folder: str, out: str, runs: int = 2) -> None:
+    """The whole broker chain: feed lines to a topic, and from that topic to trends.
+
+    Tracked feed statuses are published once per entity, in ``runs`` runs over the landed
+    backlog, as a scheduled publisher goes on from where it stopped.  The topic is then
+    read back: ``out/top`` holds each 2-second tick's top ten, ``out/volume`` its number of
+    messages, empty ticks as 0.
+    """
+    keywords = read_table(spark, folder, "keywords")
+    topic = f"{out.rstrip('/')}/topic"
+    for run, lines in enumerate(time_spans(read_table(spark, folder, "feed_lines"), "received_at", runs)):
+        rows = publish.per_entity(track(feed_statuses(lines), keywords), ["received_at", "post_id", "text"])
+        order = [F.col(c) for c in ("received_at", "post_id", "entity_pos", "text")]
+        write_messages(rows.withColumn("value", F.col("text")), topic, PUBLISHED_TOPIC, run, order, "received_at")
+    records = message_text(read_topic(spark, topic))
+    tr.write_top(tr.trends(records, "timestamp", tr.HORIZONS, BROKER_SLIDE), f"{out}/top")
+    volume(records, "timestamp", BROKER_SLIDE).write.mode("overwrite").parquet(f"{out}/volume")
+
+
+def publisher_topic_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten per 2-second tick over a topic to which the tracked feed statuses were published first."""
+    out = fresh_folder(spark, "publisher-topic")
+    run_publisher_topic(spark, folder, out)
+    return spark.read.schema(TOP_SCHEMA).parquet(f"{out}/top").select(*tr.TREND_COLUMNS)

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tagpulse.plans import envelope_jobs, event_jobs, message_jobs, producer_jobs, status_jobs
+from tagpulse.plans import envelope_jobs, event_jobs, message_jobs, producer_jobs, status_jobs, tag_jobs
 
 CASES = [
     (status_jobs.tokens, status_jobs.TOKENS_SQL),
@@ -30,6 +30,10 @@ CASES = [
     (status_jobs.keyword_posts, status_jobs.KEYWORD_POSTS_SQL),
     (status_jobs.rising_tags, status_jobs.RISING_TAGS_SQL),
     (status_jobs.keyword_top_tags, status_jobs.KEYWORD_TOP_TAGS_SQL),
+    (tag_jobs.tag_peaks, tag_jobs.TAG_PEAKS_SQL),
+    (tag_jobs.trend_spells, tag_jobs.TREND_SPELLS_SQL),
+    (tag_jobs.tag_backing, tag_jobs.TAG_BACKING_SQL),
+    (tag_jobs.related_tags, tag_jobs.RELATED_TAGS_SQL),
     (message_jobs.delivery_audit, message_jobs.DELIVERY_AUDIT_SQL),
     (producer_jobs.published_messages, producer_jobs.PUBLISHED_MESSAGES_SQL),
     (producer_jobs.published_messages_once, producer_jobs.PUBLISHED_MESSAGES_ONCE_SQL),
