@@ -38,7 +38,7 @@ from tagpulse.llm.packing import pack_integers, pack_strings, text_chunks, unpac
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # Characters of text that one chunk holds; a longer text is a chunk of its own.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 
 # Bucket number of the row that holds a chunk's sequence; the words' buckets start at 0.
 SEQUENCE = -1

@@ -24,6 +24,9 @@ CACHE_SCHEMA = "content binary, tokenizer string, n_tokens long"
 # Characters handed to the tokenizer at a time; its results take about 40 times that in bytes.
 BATCH_CHARS = 1_000_000
 
+# Words whose counts a task remembers.
+KNOWN_WORDS = 200_000
+
 
 def one_space(text: Column) -> Column:
     """Runs of ASCII white space as one space, none at the ends.
@@ -57,6 +60,24 @@ def count_tokens(texts: list[str], tokenizer: Tokenizer) -> list[int]:
     return counts
 
 
+def count_by_word(texts: list[str], tokenizer: Tokenizer, known: dict[str, int]) -> list[int]:
+    """As ``count_tokens``, for texts with single spaces and a tokenizer that drops white space.
+
+    No token then reaches from one word into the next, so a text has as many as its words
+    have.  ``known`` keeps the words' counts from call to call, and starts anew at KNOWN_WORDS.
+    """
+    counts = []
+    for text in texts:
+        words = text.split(" ")
+        new = [word for word in set(words) if word not in known]
+        if len(known) + len(new) > KNOWN_WORDS:
+            known.clear()
+            new = list(set(words))
+        known.update(zip(new, count_tokens(new, tokenizer)))
+        counts.append(sum(map(known.__getitem__, words)))
+    return counts
+
+
 def read_cache(spark: SparkSession, path: str) -> DataFrame:
     """The stored counts; none if the cache does not exist yet."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -65,13 +86,13 @@ def read_cache(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([], CACHE_SCHEMA)
 
 
-def cached_token_counts(docs: DataFrame, definition: bytes, cache: str, normalise=one_space,
+def cached_token_counts(docs: DataFrame, definition: bytes, cache: str, drops_space: bool = True,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Columns doc_id, n_bytes and n_tokens for every row, encoding only content that ``cache`` lacks.
 
-    ``definition`` is the tokenizer's JSON file and ``normalise`` a change to the
-    text that cannot change its count; pass ``lambda text: text`` where none is
-    known.  A null text counts as empty: no bytes, no tokens.  Repeated rows give
+    ``definition`` is the tokenizer's JSON file; ``drops_space`` tells whether that
+    tokenizer drops white space.  If so, texts that differ in white space only share a
+    count, and a task encodes each word once, however many texts hold it.  A null text counts as empty: no bytes, no tokens.  Repeated rows give
     repeated results.  An empty table gives no rows and adds nothing to the cache.
 
     Texts are shuffled once, after each task has dropped its own copies.  The
@@ -80,20 +101,22 @@ def cached_token_counts(docs: DataFrame, definition: bytes, cache: str, normalis
     spark = docs.sparkSession
     version = hashlib.sha256(definition).hexdigest()
     text = F.coalesce(F.col(text_col), F.lit(""))
-    content = F.unhex(F.sha2(normalise(text), 256))
+    normalised = one_space(text) if drops_space else text
+    content = F.unhex(F.sha2(normalised, 256))
 
     def stored() -> DataFrame:
         return read_cache(spark, cache).where(F.col("tokenizer") == version).select("content", "n_tokens")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(definition)
+        tokenizer, known = load_tokenizer(definition), {}
         for batch in batches:
-            counts = count_tokens(batch["text"].to_pylist(), tokenizer)
+            texts = batch["text"].to_pylist()
+            counts = count_by_word(texts, tokenizer, known) if drops_space else count_tokens(texts, tokenizer)
             yield pa.RecordBatch.from_arrays(
                 [batch["content"], pa.array([version] * len(batch), pa.string()), pa.array(counts, pa.int64())],
                 ["content", "tokenizer", "n_tokens"])
 
-    distinct = docs.select(content.alias("content"), normalise(text).alias("text")).dropDuplicates(["content"])
+    distinct = docs.select(content.alias("content"), normalised.alias("text")).dropDuplicates(["content"])
     misses = distinct.join(stored(), "content", "left_anti").select("content", "text")
     misses.mapInArrow(count, CACHE_SCHEMA).write.mode("append").parquet(cache)
     keyed = docs.select(F.col(id_col).alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"),

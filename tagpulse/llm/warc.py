@@ -30,6 +30,17 @@ NO_RECORD = -1
 LEAST_REVISIT_BYTES = 1000
 
 
+# Control characters and separators of lines: what may not stand in an address.
+BREAKING = r"[\x{0}-\x{1F}\x{7F}-\x{9F}\x{2028}\x{2029}]"
+
+
+def one_line(address: Column) -> Column:
+    """The address with control characters and line separators percent-encoded."""
+    def encoded(character: Column) -> Column:
+        return F.when(character.rlike(BREAKING), F.regexp_replace(F.hex(character), "(..)", "%$1")).otherwise(character)
+    return F.when(address.rlike(BREAKING), F.array_join(F.transform(F.split(address, ""), encoded), "")).otherwise(address)
+
+
 def _header(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
 
@@ -53,13 +64,12 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     revisit = F.coalesce(F.col("original") != F.col("id"), F.lit(False))
 
     block = F.when(revisit, "").otherwise(F.concat(F.lit(HTTP_HEAD), F.col("size"), F.lit(END), F.col("payload")))
-    address = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
     head = F.concat(
         F.lit(OPENING),
         _header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         _header("WARC-Record-ID", F.format_string("<urn:page:%s>", F.col("id").cast("string"))),
         _header("WARC-Date", F.lit(date)),
-        F.coalesce(_header("WARC-Target-URI", address), F.lit("")),
+        F.coalesce(_header("WARC-Target-URI", one_line(F.col("url"))), F.lit("")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         _header("Payload-Length", F.col("size").cast("string")),  # an extension: revisits have no payload to measure
         F.when(revisit, F.concat(_header("WARC-Profile", F.lit(SAME_PAYLOAD)), _header(
@@ -77,7 +87,8 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _field(head: Column, name: str) -> Column:
-    found = F.regexp_extract(head, rf"(?im)^{name}:[ \t]*(.*?)[ \t]*\r?$", 1)
+    # With (?d), only a line feed ends a line, not the separators that Unicode has besides.
+    found = F.regexp_extract(head, rf"(?imd)^{name}:[ \t]*(.*?)[ \t]*\r?$", 1)
     return F.when(found != "", found)
 
 

@@ -35,6 +35,26 @@ def test_records_come_back_whole_and_repeats_as_revisits(spark):
             assert (row.type, row.refers_to, row.payload) == ("revisit", str(original), None)
 
 
+def test_no_character_of_an_address_can_end_its_header(spark):
+    # Addresses made up to look like further header lines.
+    ends = ["\r", "\n", "\x0b", "\x0c", "\x1c", "\x00", "\x85", "\u2028", "\u2029", " ", "\t"]
+    rows = [(i, f"http://a/{end}Content-Length: 1", f"page {i}") for i, end in enumerate(ends)]
+    path = new_folder(spark, "test-archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(1), path)
+    found = {int(row.id): (row.url, row.payload) for row in warc.read_archives(spark, path).collect()}
+    assert found == {i: ("http://a/" + (end if end == " " else "".join(f"%{b:02X}" for b in end.encode())) + "Content-Length: 1", html)
+                     for (i, _, html), end in zip(rows, ends)}
+
+
+def test_foreign_archives_may_hold_any_separator_in_a_header(spark):
+    # A record of another writer, made up for the test.
+    head = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:5>\r\nWARC-Target-URI: a\u2028Content-Length: 1\r\n"
+    path = new_folder(spark, "test-archives")
+    record = f"{head}Content-Length: 9\r\n\r\nA\r\n\r\ntext"
+    spark.createDataFrame([(record,)], "value string").write.option("lineSep", "\r\n\r\n").text(path)
+    assert [(row.id, row.payload) for row in warc.read_archives(spark, path).collect()] == [("5", "text")]
+
+
 def test_an_empty_table_gives_an_archive_without_records(spark):
     path = new_folder(spark, "test-archives")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
