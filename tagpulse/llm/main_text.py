@@ -2,8 +2,8 @@
 
 1. Every block element of a page (a subtree of its markup) is hashed, and Spark counts
    the hashes per host.
-2. A subtree that recurs around many different articles of a host, and around a good share of
-   all that it has, belongs to the template and is deleted from each page.
+2. A subtree that recurs around many different articles of a host belongs to the template and
+   is deleted from each page.  Inside the article, it must recur around a good share of them.
 3. The rest of the page loses the elements whose tag or name says that they are no
    article (menus, forms, adverts, comments), which also covers hosts with few pages.
 
@@ -26,7 +26,7 @@ from tagpulse.llm.stored import stored
 # Different articles around which a subtree must recur on a host to be template.
 TEMPLATE_PAGES = 10
 
-# Share of the host's different articles that it also takes: what fewer have in common may be their content.
+# Share of the host's different articles that it also takes inside them: what fewer have in common may be content.
 TEMPLATE_SHARE = 0.1
 
 # Elements that start a block of text; all other tags stand inside one.
@@ -107,6 +107,20 @@ class Page:
             inside.append(inside[parent] or tag in MAIN)
         return inside
 
+    def within_article(self) -> list[bool]:
+        """Whether each element belongs to the article; on a page that marks none, that is the container with most text."""
+        if any(tag in MAIN for tag in self.tags):
+            return self.within_main()
+        sizes = [0] * len(self.tags)
+        for element, parts in self.blocks:
+            while element > 0 and self.tags[element] not in CONTAINERS:
+                element = self.parents[element]
+            sizes[element] += sum(len(part.strip()) for part in parts)
+        article, inside = sizes.index(max(sizes)), [False]
+        for i in range(1, len(self.tags)):
+            inside.append(i == article or inside[self.parents[i]])
+        return inside
+
     def article_holders(self) -> set[int]:
         """Elements whose names do not make them side elements: articles, and what surrounds the page's main one.
 
@@ -149,11 +163,12 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     The page itself is element 0, with its host's hash in place of the markup's: it recurs around all articles.
     """
     for batch in batches:
-        rows, places, hashes, articles, sites = [], [], [], [], []
+        rows, places, hashes, articles, sites, within = [], [], [], [], [], []
         for row, (html, host) in enumerate(zip(batch["html"].to_pylist(), batch["host"].to_pylist())):
             page, site = Page(html), xxh3_64_intdigest(host)
             source = [html[a:b] for a, b in zip(page.starts, page.ends)]
             article = xxh3_64_intdigest(next((s for s, tag in zip(source, page.tags) if tag in MAIN), html))
+            inside = page.within_article()
             for i, tag in enumerate(page.tags):
                 if i == 0 or tag in CONTAINERS and tag not in ("html", "head", "body", *MAIN):
                     rows.append(row)
@@ -161,10 +176,11 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     hashes.append((xxh3_64_intdigest(source[i], site) if i else site) - 2**63)
                     articles.append(article - 2**63)
                     sites.append(site - 2**63)
+                    within.append(inside[i])
         yield pa.RecordBatch.from_arrays(
             [batch["page"].take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()),
-             pa.array(hashes, pa.int64()), pa.array(articles, pa.int64()), pa.array(sites, pa.int64())],
-            ["page", "element", "subtree", "article", "site"])
+             pa.array(hashes, pa.int64()), pa.array(articles, pa.int64()), pa.array(sites, pa.int64()),
+             pa.array(within, pa.bool_())], ["page", "element", "subtree", "article", "site", "inside"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,13 +212,14 @@ def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, id
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), html.alias("html"),
                         F.xxhash64(F.col(id_col), html).alias("page"))
     subtrees = stored(rows.select("page", host_of(F.col("url")).alias("host"), "html").mapInArrow(
-        _subtrees, "page long, element int, subtree long, article long, site long"), "subtrees")
+        _subtrees, "page long, element int, subtree long, article long, site long, inside boolean"), "subtrees")
     recurring = stored(subtrees.groupBy("site", "subtree").agg(F.countDistinct("article").alias("n"))
                        .where(F.col("n") >= template_pages), "recurring")
     hosts = recurring.where("subtree = site").select("site", F.col("n").alias("articles"))
-    template = recurring.where("subtree <> site").join(hosts, "site").where(
-        F.col("n") >= template_share * F.col("articles")).select("subtree")
-    found = stored(subtrees.select("page", "element", "subtree").join(template, "subtree")
+    template = recurring.where("subtree <> site").join(hosts, "site").select(
+        "subtree", (F.col("n") >= template_share * F.col("articles")).alias("common"))
+    found = stored(subtrees.select("page", "element", "subtree", "inside").join(template, "subtree")
+                   .where("common or not inside")
                    .groupBy("page").agg(F.collect_set("element").alias("template")), "found")
     return (rows.join(found, "page", "left").select("page_id", "url", "html", "template")
             .mapInArrow(_texts, f"page_id {id_type}, url string, text string"))

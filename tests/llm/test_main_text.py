@@ -50,3 +50,18 @@ def test_a_block_that_few_of_a_hosts_articles_share_stays(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {row.page_id: row.text for row in extract_main_text(pages).collect()}
     assert (found[3], found[140]) == ("Story 3\nShared list", "Story 140")
+
+
+def test_every_variant_of_a_menu_goes_without_help_from_tags_or_names(spark):
+    def menu(i):
+        return f"<div><div>Home {i % 25}</div><ul><li>Topic {i % 25}<li>More</ul></div>"
+
+    # Half of the pages mark their article.  A table that 12 of 500 stories share is content.
+    rows = [(i, f"http://big.example/{i}", menu(i) + f"<{tag}><p>Story {i} is about something new.</p>"
+             + "<table><tr><td>Shared table</table>" * (i < 12) + f"</{tag}>")
+            for i in range(500) for tag in [("div", "article")[i // 25 % 2]]]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {row.page_id: row.text for row in extract_main_text(pages).collect()}
+    assert found == {i: f"Story {i} is about something new." + "\nShared table" * (i < 12) for i in range(500)}
+    unchanged = {row.page_id: row.text for row in extract_main_text(pages, template_pages=501).collect()}
+    assert unchanged[0].startswith("Home 0\nTopic 0")
