@@ -23,5 +23,5 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     """The table, written to a folder of its own and read back."""
     folder = new_folder(table.sparkSession, purpose)
     schema = table.schema
-    table.write.parquet(folder)
+    table.write.option("compression", "zstd").parquet(folder)
     return table.sparkSession.read.schema(schema).parquet(folder)
