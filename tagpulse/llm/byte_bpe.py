@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import base64
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from zlib import crc32
 
@@ -97,6 +97,13 @@ def _encode_rows(batches: Iterator[pa.RecordBatch], rank_file: bytes, pattern: s
                                           pa.array(tokens, pa.binary())], ["chunk", "bucket", "lengths", "data"])
 
 
+def decoded_bytes(ids: Iterable[bytes | None], rank_file: bytes) -> pa.Array:
+    """The bytes that each value's token ids stand for; null for null."""
+    look_up = token_bytes(rank_file).__getitem__
+    return pa.array((None if value is None else b"".join(map(look_up, np.frombuffer(value, "<u4").tolist()))
+                     for value in ids), pa.binary())
+
+
 def _put_in_place(group: pa.Table) -> pa.Table:
     """A chunk's token ids, word by word in the order of its sequence."""
     group = group.sort_by("bucket")
@@ -119,9 +126,11 @@ def _put_in_place(group: pa.Table) -> pa.Table:
 
 
 def encode_documents(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                     id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
     """Columns doc_id and ids: each row's token ids as little-endian unsigned 32-bit integers.
 
+    With ``decode``, a third column holds what ``decode_ids`` makes of them, by the same workers.
+
     Special tokens are not recognised: their strings are ordinary text.  A null
     or empty text has no ids (an empty value, not null).  Repeated rows give
     repeated results, and an empty table an empty one.
@@ -155,8 +164,13 @@ def encode_documents(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PAT
                            "chunk string, bucket int, lengths binary, data binary"))
     placed = texts.mapInArrow(sequences, "chunk string, bucket int, lengths binary, data binary, "
                                          f"ids array<{id_type}>, buckets binary, n_words long")
-    return (placed.unionByName(encoded, allowMissingColumns=True)
-            .groupBy("chunk").applyInArrow(_put_in_place, f"doc_id {id_type}, ids binary"))
+
+    def put_in_place(group: pa.Table) -> pa.Table:
+        done = _put_in_place(group)
+        return done.append_column("decoded", decoded_bytes(done["ids"].to_pylist(), rank_file)) if decode else done
+
+    return placed.unionByName(encoded, allowMissingColumns=True).groupBy("chunk").applyInArrow(
+        put_in_place, f"doc_id {id_type}, ids binary" + ", decoded binary" * decode)
 
 
 def decode_ids(encoded: DataFrame, rank_file: bytes, ids_col: str = "ids") -> DataFrame:
@@ -168,12 +182,9 @@ def decode_ids(encoded: DataFrame, rank_file: bytes, ids_col: str = "ids") -> Da
     columns = [c for c in encoded.columns if c != "decoded"]
 
     def decode(batches):
-        look_up = token_bytes(rank_file).__getitem__
         for batch in batches:
-            out = [None if ids is None else b"".join(map(look_up, np.frombuffer(ids, "<u4").tolist()))
-                   for ids in batch[ids_col].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(out, pa.binary())],
-                                             [*columns, "decoded"])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c] for c in columns), decoded_bytes(batch[ids_col].to_pylist(), rank_file)], [*columns, "decoded"])
 
     kept = encoded.select(*columns)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema) + ", decoded binary"

@@ -39,8 +39,7 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token ids and the bytes they decode to, as counts and digests."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode_documents(table(spark, folder, "documents"), ranks)
-    return byte_bpe.decode_ids(encoded, ranks).select(
+    return byte_bpe.encode_documents(table(spark, folder, "documents"), ranks, decode=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
