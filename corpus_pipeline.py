@@ -48,7 +48,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's token ids (little-endian, 32 bits each), their number, and the text they decode to."""
     ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_bytes()
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_documents(docs, ranks), ranks)
+    decoded = byte_bpe.encode_documents(docs, ranks, decode=True)
     return decoded.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.col("decoded").cast("string").alias("text"))
 
