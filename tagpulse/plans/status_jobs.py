@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.functions.text import keyword_words
 from tagpulse.operators import tags as tag_ops
 from tagpulse.operators.dedup import first_delivery
 from tagpulse.operators.keywords import active_phrases, matched_phrases, phrase_key, track
