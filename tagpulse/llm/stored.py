@@ -25,3 +25,20 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     schema = table.schema
     table.write.option("compression", "zstd").parquet(folder)
     return table.sparkSession.read.schema(schema).parquet(folder)
+
+
+def stored_in_buckets(table: DataFrame, key: str, purpose: str) -> DataFrame:
+    """The table, written in buckets of a key: grouped by it, or joined on it, its rows are not shuffled.
+
+    There are as many buckets as a shuffle has partitions.  The catalog knows the table only
+    while it is being written.
+    """
+    spark = table.sparkSession
+    name = f"{purpose}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (table.write.format("parquet").option("compression", "zstd").option("path", new_folder(spark, purpose))
+     .bucketBy(buckets, key).saveAsTable(name))
+    written = spark.table(name)
+    written.schema  # resolves the table, which the reader then no longer looks up by name
+    spark.sql(f"DROP TABLE {name}")
+    return written
