@@ -93,9 +93,12 @@ def volume(records: DataFrame, time_col: str, slide_s: int) -> DataFrame:
 
     Records without a time belong to no pane and are not counted.
     """
-    records = records.where(F.col(time_col).isNotNull())
-    counts = (records.select(pane_end_seconds(time_col, slide_s).alias("window_end_s"))
+    counts = (records.where(F.col(time_col).isNotNull())
+              .select(pane_end_seconds(time_col, slide_s).alias("window_end_s"))
               .groupBy("window_end_s").agg(F.count(F.lit(1)).alias("n")))
-    spine = pane_spine(time_bounds(records, time_col), slide_s)
-    return (spine.join(counts, "window_end_s", "left")
-            .select("window_end_s", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
+    # The span comes from the counted panes, so records are read once: asking for n keeps
+    # this branch's aggregate equal to the other's, whose exchange it then reuses.
+    pane_start = (F.col("window_end_s") - slide_s) * 1_000_000
+    bounds = counts.where("n > 0").agg(F.min(pane_start).alias("lo"), F.max(pane_start).alias("hi"))
+    empty = pane_spine(bounds, slide_s).select("window_end_s", F.lit(0).cast("long").alias("n"))
+    return counts.unionByName(empty).groupBy("window_end_s").agg(F.sum("n").alias("n"))

@@ -21,6 +21,13 @@ def test_topic_filter_reaches_the_scan(spark, sf01):
     assert "PushedFilters: [In(topic" in physical or "PushedFilters: [IsNotNull(topic), In(topic" in physical
 
 
+def test_volume_reads_its_records_once(spark, sf01):
+    df = message_jobs.message_volume(spark, sf01)
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
 def test_no_pairs_python_or_single_task_stages(spark, data_root):
     """No nested-loop or cartesian joins and no Python evaluation anywhere.
 
@@ -38,4 +45,5 @@ def test_no_pairs_python_or_single_task_stages(spark, data_root):
         if job.__name__ not in numbering:
             steps = plan.splitlines()
             for step, below in zip(steps, steps[1:]):
-                assert "SinglePartition" not in step or "partial_min(unix_micros" in below, job.__name__
+                bounds = "partial_min(unix_micros" in below or "partial_min(((window_end_s" in below
+                assert "SinglePartition" not in step or bounds, job.__name__
