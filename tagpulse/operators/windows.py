@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions.timecols import pane_end_seconds, validate_horizons
@@ -64,6 +64,36 @@ def window_totals(counts: DataFrame) -> DataFrame:
             .agg(F.count("n").alias("distinct_tags"), F.sum("n").alias("occurrences")))
 
 
+def live_tags(panes: DataFrame, horizon_s: int, slide_s: int) -> DataFrame:
+    """(window_end_s, distinct_tags) for every window that holds a tag, from pane counts.
+
+    A tag's pane keeps it live until the tag's next pane, or for one horizon at most.  Each
+    such interval adds one where it starts and takes one away where it ends, and the changes are
+    added up over the ticks: no pane is copied into the windows that contain it.  Time is cut
+    into blocks that are added up apart from each other; an interval that reaches into the next
+    block starts again there.
+    """
+    validate_horizons([horizon_s], slide_s)
+    block_s = 60 * horizon_s
+    start = F.col("pane_end_s")
+    later = F.lead("pane_end_s").over(Window.partitionBy("tag").orderBy("pane_end_s"))
+    lives = (panes.select("tag", "pane_end_s", F.least(later, start + horizon_s).alias("end_s"))
+             .withColumn("block_end_s", start - F.pmod(start, F.lit(block_s)) + block_s))
+    end, block_end = F.col("end_s"), F.col("block_end_s")
+    changes = F.array(F.struct(start.alias("tick"), F.lit(1).alias("by")),
+                      F.when(end > block_end, F.struct(block_end.alias("tick"), F.lit(1).alias("by"))),
+                      F.when(end != block_end, F.struct(end.alias("tick"), F.lit(-1).alias("by"))))
+    ticks = (lives.select(F.explode(changes).alias("c")).where("c IS NOT NULL")
+             .groupBy("c.tick").agg(F.sum("c.by").alias("by"))
+             .withColumn("block_end_s", F.col("tick") - F.pmod("tick", F.lit(block_s)) + block_s))
+    order = Window.partitionBy("block_end_s").orderBy("tick")
+    levels = ticks.select("tick", F.coalesce(F.lead("tick").over(order), "block_end_s").alias("until"),
+                          F.sum("by").over(order).alias("distinct_tags"))
+    return (levels.where("distinct_tags > 0")
+            .select(F.explode(F.sequence("tick", F.col("until") - slide_s, F.lit(slide_s).cast("long"))).alias("window_end_s"),
+                    "distinct_tags"))
+
+
 def time_bounds(df: DataFrame, time_col: str) -> DataFrame:
     """One row: the smallest and largest ``time_col`` as epoch microseconds, lo and hi (null without rows)."""
     return df.select(F.min(F.unix_micros(F.col(time_col))).alias("lo"), F.max(F.unix_micros(F.col(time_col))).alias("hi"))

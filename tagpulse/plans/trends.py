@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.operators.ranking import top_k
 from tagpulse.operators.tags import hashtags
-from tagpulse.operators.windows import pane_counts, tick_spine, time_bounds, window_counts, window_totals
+from tagpulse.operators.windows import live_tags, pane_counts, tick_spine, time_bounds, window_counts, window_totals
 
 TREND_COLUMNS = ["horizon_s", "window_end_s", "rnk", "tag", "n", "distinct_tags"]
 TOP_COLUMNS = ["window_end_s", "tag", "n", "rnk"]
@@ -68,8 +68,7 @@ def tag_counts(posts: DataFrame, time_col: str, horizon_s: int, slide_s: int = 5
 def distinct_tags(posts: DataFrame, time_col: str, horizon_s: int, slide_s: int = 5,
                   text: str = "text") -> DataFrame:
     """(window_end_s, distinct_tags) for one horizon, windows holding a tag."""
-    counts = trend_counts(posts, time_col, [horizon_s], slide_s, text)
-    return counts.groupBy("window_end_s").agg(F.count("n").alias("distinct_tags"))
+    return live_tags(pane_counts(tag_occurrences(posts, time_col, text), "t", slide_s), horizon_s, slide_s)
 
 
 def tick_totals(posts: DataFrame, time_col: str, horizons: Sequence[int] = HORIZONS, slide_s: int = 5,

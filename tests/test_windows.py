@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tagpulse.operators.windows import volume
+from tagpulse.operators.windows import live_tags, volume, window_counts, window_totals
 from tagpulse.plans import trends as tr
 from tests.helpers import GOLDEN, epoch, sorted_rows, statuses
 
@@ -71,3 +71,14 @@ def test_window_counts_law(spark):
         got = dict(sorted_rows(counts, "tag", "s"))
         assert got == {"#a": 4 * horizon // 5, "#b": 2 * horizon // 5, "#A": horizon // 5,
                        "#a,": horizon // 5, "#c": horizon // 5}
+
+
+def test_live_tags_equal_the_windows_counted_one_by_one(spark):
+    """Gaps shorter than, equal to and longer than the horizon; intervals that end at and cross a block's end."""
+    block = 600
+    ends = {"a": [5, 10, 20, 25, 60], "b": [-5, 0, 590, 600], "c": [595], "d": [585, 1195, 1200, 1205], "e": [block * 9]}
+    panes = spark.createDataFrame([(end, tag, 2) for tag, all_ends in ends.items() for end in all_ends],
+                                  "pane_end_s long, tag string, n long")
+    for horizon in (5, 10):
+        totals = window_totals(window_counts(panes, [horizon], 5)).select("window_end_s", "distinct_tags")
+        assert sorted(live_tags(panes, horizon, 5).collect()) == sorted(totals.collect())
