@@ -1,18 +1,23 @@
 """Score texts with a Pitman-Yor language model fitted on the corpus.
 
 Every word has a restaurant for the words that follow it, which holds the training tokens; a text's
-start counts as following the end of another.  The customers for one word share a table there.
-Each table sends a customer to one restaurant of words, which so counts after how many different
-words a word occurs.  Its parent predicts words by their spelling: a hierarchy of restaurants for the
-bytes of a word, each under the bytes before it, fitted on the distinct training words (``pitman_yor``
-seats them).  Rare words so borrow from words that are spelled alike.  All words that training never
+start counts as following the end of another.  Each table there sends a customer to one restaurant
+of words.  Its parent predicts words by their spelling: a hierarchy of restaurants for the
+bytes of a word, each under the bytes before it, with a customer for each table of the restaurant of words.
+Rare words so borrow from words that are spelled alike.  All words that training never
 saw are one outcome, "a new word", whose probability is what the spelling model leaves to strings
 outside the vocabulary.
 
+Gibbs sampling seats the customers of all these restaurants (``pitman_yor``).  At first the customers for a word
+share a table.  Then the pairs of words are seated given what the other restaurants predict, the words given
+the new tables of the pairs, and the spellings given those of the words.  A restaurant of a frequent word is spread over
+many tasks, so each pair is seated given the restaurant's tables before the sweep.
+
 Documents are cut into chunks, read and split into words once, and stored as numbers of words in
 buckets, so that answers come to a chunk and the chunk itself is never shuffled.  A chunk sends each of its
 distinct pairs of neighbouring words once, with its count, packed by ranges of the pairs' hashes, and gets
-the counts of the whole corpus back in the same order.  Its distinct words go the same way.
+the counts of the whole corpus back in the same order.  Its distinct words go the same way.  The random numbers of a
+pair come from its hash, so all chunks with the pair seat it alike.
 """
 
 from __future__ import annotations
@@ -31,7 +36,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from tagpulse.llm.packing import pack_integers, pack_strings, text_chunks, unpack_integers, unpack_strings
-from tagpulse.llm.pitman_yor import STRENGTH, Hierarchy, root_probabilities
+from tagpulse.llm.pitman_yor import SAMPLES, STRENGTH, Hierarchy, discount_of, draw_tables, root_probabilities
 from tagpulse.llm.stored import stored, stored_in_buckets
 
 # Bytes of an n-gram: one byte and the five before it.
@@ -189,9 +194,19 @@ def _send_words(ranges: int):
     return send
 
 
-WORDS = pa.schema([*((name, pa.int64()) for name in ("range", "chunk")),
-                   *((name, pa.binary()) for name in ("places", "spellings", "n", "after", "tables")),
-                   *((name, pa.int64()) for name in ("total", "known", "customers", "once", "twice"))])
+# The words of a range of hashes: their counts, the tables after each, its customers in the restaurant of words and
+# their tables.  The last three are sums over the samples.
+WORDS = pa.schema([("range", pa.int64()), *((name, pa.binary()) for name in ("spellings", "n", "after", "customers", "tables")),
+                   *((name, pa.int64()) for name in ("all_customers", "all_tables"))])
+
+FIRST_WORDS = pa.schema([*WORDS, ("chunk", pa.int64()), ("places", pa.binary()),
+                         *((name, pa.int64()) for name in ("total", "known", "once", "twice"))])
+
+
+def _words_row(at: int, spellings: bytes, n: np.ndarray, after: np.ndarray, customers: np.ndarray, tables: np.ndarray) -> dict:
+    return {"range": at, "spellings": spellings, "n": pack_integers(n, 8), "after": pack_integers(after, 8),
+            "customers": pack_integers(customers, 8), "tables": pack_integers(tables, 8),
+            "all_customers": int(customers.sum()), "all_tables": int(tables.sum())}
 
 
 def _total_words(rows: pa.Table) -> pa.Table:
@@ -200,58 +215,45 @@ def _total_words(rows: pa.Table) -> pa.Table:
     number: defaultdict[bytes, int] = defaultdict()
     number.default_factory = number.__len__
     place = np.fromiter(map(number.__getitem__, chain.from_iterable(sent)), np.uint32)
-    n, after, tables = (np.bincount(place, np.concatenate([unpack_integers(packed) for packed in rows[c].to_pylist()]))
-                        .astype(np.int64) for c in ("n", "after", "tables"))
+    n, after, customers = (np.bincount(place, np.concatenate([unpack_integers(packed) for packed in rows[c].to_pylist()]))
+                           .astype(np.int64) for c in ("n", "after", "tables"))
     at = rows["range"][0].as_py()
-    whole = {"range": at, "spellings": pack_strings(list(number)), "n": pack_integers(n, 8), "after": pack_integers(after, 8),
-             "tables": pack_integers(tables, 8), "total": n.sum(), "known": (n > 0).sum(), "customers": tables.sum(),
-             "once": ((n > 0) & (tables == 1)).sum(), "twice": ((n > 0) & (tables == 2)).sum()}
+    whole = {**_words_row(at, pack_strings(list(number)), n, SAMPLES * after, SAMPLES * customers, SAMPLES * (n > 0)),
+             "total": n.sum(), "known": (n > 0).sum(), "once": (customers == 1).sum(), "twice": (customers == 2).sum()}
     parts = np.split(place, np.cumsum([len(words) for words in sent])[:-1])
     return pa.Table.from_pylist([whole, *({"range": at, "chunk": chunk, "places": pack_integers(part)}
-                                          for chunk, part in zip(rows["chunk"].to_pylist(), parts))], WORDS)
-
+                                          for chunk, part in zip(rows["chunk"].to_pylist(), parts))], FIRST_WORDS)
 
-def _discount(once: int, twice: int) -> float:
-    return min(0.9, max(0.1, once / max(1, once + 2 * twice)))
 
-
-def fit_spelling(grams: DataFrame, order: int = ORDER) -> DataFrame:
+def fit_spelling(grams: DataFrame, root: np.ndarray, order: int = ORDER) -> DataFrame:
     """The spelling model's log10 probability of every n-gram: columns gram and log_p.
 
-    ``grams`` has a row per n-gram with ``n``, the training words' count of it, which may be 0.
-    Restaurants whose context ends in the same byte are seated together, in at most 256 groups of
-    distinct n-grams.  They share only the root, which a first fit supplies with customers.
+    ``grams`` has a row per n-gram with ``n``, its count in the words that tables of the restaurant of words serve.
+    It may be 0.  Restaurants whose context ends in the same byte are seated together, in at most 256 groups of
+    distinct n-grams.  They share only the root, whose probabilities are given.  Rows without an n-gram have
+    the ``tables`` that send customers to the root, by ``byte``.
     """
-    grouped = grams.groupBy(F.shiftright("gram", 8).bitwiseAND(F.lit(255)))
-
-    def fit(root: np.ndarray, tables_only: bool):
-        def fit_group(group: pa.Table) -> pa.Table:
-            keys = group["gram"].to_numpy().view(np.uint64)
-            ordered = np.argsort(keys)
-            keys, counts = keys[ordered], group["n"].to_numpy()[ordered]
-            found, tables = Hierarchy(keys, counts, order, root, int(keys[0] >> np.uint64(8)) & 255).sample()
-            if tables_only:
-                return pa.table({"byte": np.arange(256), "tables": tables})
-            return pa.table({"gram": keys.view(np.int64), "log_p": np.log10(found)})
-        return fit_group
-
-    uniform = np.full(256, 1 / 256)
-    customers = np.zeros(256)
-    for row in grouped.applyInArrow(fit(uniform, True), "byte long, tables double").groupBy("byte").agg(
-            F.sum("tables").alias("n")).collect():  # one row for each of 256 bytes
-        customers[row["byte"]] = row["n"]
-    return grouped.applyInArrow(fit(root_probabilities(customers), False), "gram long, log_p double")
+    def fit_group(group: pa.Table) -> pa.Table:
+        keys = group["gram"].to_numpy().view(np.uint64)
+        ordered = np.argsort(keys)
+        keys, counts = keys[ordered], group["n"].to_numpy()[ordered]
+        found, tables = Hierarchy(keys, counts, order, root, int(keys[0] >> np.uint64(8)) & 255).sample()
+        return pa.concat_tables([pa.table({"gram": keys.view(np.int64), "log_p": np.log10(found)}),
+                                 pa.table({"byte": np.arange(256), "tables": tables})], promote_options="default")
+
+    return grams.groupBy(F.shiftright("gram", 8).bitwiseAND(F.lit(255))).applyInArrow(
+        fit_group, "gram long, log_p double, byte long, tables double")
 
 
 def _grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct n-grams of each range's words, with the number of training words' places that hold them."""
+    """The distinct n-grams of each range's words, with their counts in the words, each taken once per table that serves it."""
     for batch in batches:
         for row in batch.to_pylist():
             grams, sizes = spelling_grams(unpack_strings(row["spellings"]))
             found, gram = np.unique(grams, return_inverse=True)
-            known = np.repeat(unpack_integers(row["n"], 8) > 0, sizes)
+            served = np.repeat(np.rint(unpack_integers(row["tables"], 8) / SAMPLES), sizes)
             yield pa.RecordBatch.from_arrays([pa.array([row["range"]] * len(found), pa.int64()), pa.array(found.view(np.int64)),
-                                              pa.array(np.bincount(gram[known], minlength=len(found)))], ["range", "gram", "n"])
+                                              pa.array(np.bincount(gram, served).astype(np.int64))], ["range", "gram", "n"])
 
 
 def _spell(words: pa.Table, grams: pa.Table) -> pa.Table:
@@ -266,18 +268,88 @@ def _spell(words: pa.Table, grams: pa.Table) -> pa.Table:
                      "known_p": [float(p[unpack_integers(row["n"], 8) > 0].sum())]})
 
 
-def _answer(discount: float, customers: int, distinct: int, known_p: float):
+def _spelled(words: DataFrame, root: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """The spelling model's probabilities of the words of each range, given the tables that serve them; and its new root."""
+    words = words.select("range", "spellings", "n", "tables")
+    grams = words.mapInArrow(_grams_of, "range long, gram long, n long")
+    spelling = stored(fit_spelling(stored(grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams"), root), "spelling")
+    customers = np.zeros(256)
+    for row in spelling.where("gram IS NULL").groupBy("byte").agg(F.sum("tables").alias("n")).collect():  # one for each byte
+        customers[row["byte"]] = row["n"]
+    return stored(words.groupBy("range").cogroup(
+        grams.select("range", "gram").join(spelling.select("gram", "log_p"), "gram").groupBy("range")).applyInArrow(
+            _spell, "range long, p binary, known_p double"), "spelled"), root_probabilities(customers)
+
+
+def _seat_pairs(discount: float, ranges: int):
+    """A function for a chunk and the answers to it that seats the customers of the chunk's pairs.
+
+    One row without a range has the tables of every pair, summed over the samples.  A row per range of
+    words has the tables after and for each word, in the pairs that the chunk stands for.
+    """
+    def seat(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        [own] = chunk.to_pylist()
+        answers = answers.to_pylist()
+        words, sequence, first, _ = _tokens_and_pairs(own)
+        order = np.argsort(words)
+        place = np.argsort(order)
+        before, word = sequence[first - 1], sequence[first]
+        counts = _joined(answers, "counts", 8).astype(np.int64)
+        after = _joined(answers, "after", 8)[place] / SAMPLES
+        opening = (STRENGTH + discount * after)[before] * _joined(answers, "p").view("<f4")[place].astype(np.float64)[word]
+        pairs = words[before] * np.uint64(0x9E3779B97F4A7C15) + words[word]
+        tables = draw_tables(counts // 2, opening, discount, np.stack([_uniform(pairs, n) for n in range(SAMPLES)]))
+        mine = np.flatnonzero(counts % 2)
+        found, parts = _by_range(words[order], ranges)
+        sums = [np.bincount(side[mine], tables[mine], len(words)).astype(np.int64)[order] for side in (before, word)]
+        return pa.table([pa.array([own["chunk"]] * (len(parts) + 1), pa.int64()), pa.array([None, *found.tolist()], pa.int64()),
+                         pa.array([pack_integers(tables), *[None] * len(parts)], pa.binary()),
+                         *(pa.array([None, *(pack_integers(n[part], 8) for part in parts)], pa.binary()) for n in sums)],
+                        ["chunk", "range", "seats", "sent_after", "sent_customers"])
+    return seat
+
+
+def _uniform(hashes: np.ndarray, sample: int) -> np.ndarray:
+    """A random number from 0 to 1 for each hash and sample, always the same."""
+    mixed = hashes + np.uint64((sample + 1) * 0x9E3779B97F4A7C15 % 2 ** 64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+    return ((mixed ^ mixed >> np.uint64(31)) >> np.uint64(11)) / 2.0 ** 53
+
+
+def _seat_words(discount: float, all_tables: float):
+    """A function for a range's words and the new tables of pairs that seats the customers in the restaurant of words."""
+
+    def seat(rows: pa.Table) -> pa.Table:
+        rows = rows.to_pylist()
+        [whole] = [row for row in rows if row["n"] is not None]
+        [spelled] = [row for row in rows if row["p"] is not None]
+        places = {row["chunk"]: unpack_integers(row["places"]) for row in rows if row["places"] is not None}
+        n = unpack_integers(whole["n"], 8)
+        after, customers = np.zeros((2, len(n)), np.int64)
+        for row in rows:
+            if row["sent_after"] is not None:
+                after[places[row["chunk"]]] += unpack_integers(row["sent_after"], 8).astype(np.int64)
+                customers[places[row["chunk"]]] += unpack_integers(row["sent_customers"], 8).astype(np.int64)
+        rng = np.random.default_rng(whole["range"])
+        opening = (STRENGTH + discount * all_tables) * np.frombuffer(spelled["p"], "<f8")
+        tables = draw_tables(np.rint(customers / SAMPLES).astype(np.int64), opening, discount, rng.random((SAMPLES, len(n))))
+        return pa.Table.from_pylist([_words_row(whole["range"], whole["spellings"], n, after, customers, tables)], WORDS)
+    return seat
+
+
+def _answer(discount: float, all_customers: float, all_tables: float, known_p: float):
     """A function for a range's words that gives each chunk its own words' counts, tables after them and probabilities."""
-    new = STRENGTH + discount * distinct
+    new = STRENGTH + discount * all_tables
 
     def answer(rows: pa.Table) -> pa.Table:
         rows = rows.to_pylist()
         [whole] = [row for row in rows if row["n"] is not None]
         [spelled] = [row for row in rows if row["p"] is not None]
-        n, after, tables = (unpack_integers(whole[c], 8) for c in ("n", "after", "tables"))
-        weight = np.where(n > 0, tables - discount + new * np.frombuffer(spelled["p"], "<f8"),
-                          new * max(1 - known_p, 1 / (distinct + 1)))
-        p = (weight / (STRENGTH + customers)).astype("<f4").view(np.uint32)
+        n, after, customers, tables = (unpack_integers(whole[c], 8) for c in ("n", "after", "customers", "tables"))
+        weight = np.where(n > 0, (customers - discount * tables) / SAMPLES + new * np.frombuffer(spelled["p"], "<f8"),
+                          new * max(1 - known_p, 1 / (all_tables + 1)))
+        p = (weight / (STRENGTH + all_customers)).astype("<f4").view(np.uint32)
         asked = [(row["chunk"], unpack_integers(row["places"])) for row in rows if row["places"] is not None]
         return pa.table([pa.array([chunk for chunk, _ in asked], pa.int64()), pa.array([whole["range"]] * len(asked), pa.int64()),
                          *(pa.array([pack_integers(values[places], width) for _, places in asked], pa.binary())
@@ -286,6 +358,16 @@ def _answer(discount: float, customers: int, distinct: int, known_p: float):
     return answer
 
 
+def _answers(words: DataFrame, asked: DataFrame, spelled: DataFrame, discount: float) -> DataFrame:
+    """What each chunk needs to know of its words, given the tables so far."""
+    customers, tables = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) / SAMPLES for c in ("all_customers", "all_tables"))).head()
+    known_p = spelled.agg(F.coalesce(F.sum("known_p"), F.lit(0.0))).head()[0]
+    return (asked.unionByName(words.select("range", "n", "after", "customers", "tables"), allowMissingColumns=True)
+            .unionByName(spelled.select("range", "p"), allowMissingColumns=True).groupBy("range")
+            .applyInArrow(_answer(discount, customers, tables, known_p),
+                          "chunk long, range long, n binary, after binary, p binary"))
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row with log10 probabilities of its text.
 
@@ -309,30 +391,35 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                                       "chunk long, range long, pairs binary, counts binary")
                    .groupBy("range").applyInArrow(
                        _total_pairs, "chunk long, range long, counts binary, once long, twice long"), "pairs")
-    pair_discount = _discount(*pairs.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("once", "twice"))).head())
+    pair_discount = discount_of(*pairs.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("once", "twice"))).head())
     pairs = pairs.select("chunk", "range", "counts")
 
-    words = stored(learned.groupBy("chunk").cogroup(pairs.groupBy("chunk")).applyInArrow(
-        _send_words(WORD_RANGES + n_tokens // WORD_RANGE_TOKENS),
-        "chunk long, range long, spellings binary, n binary, after binary, tables binary")
-        .groupBy("range").applyInArrow(_total_words, from_arrow_schema(WORDS)), "words")
-    total, distinct, customers, once, twice = words.agg(*(
-        F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "known", "customers", "once", "twice"))).head()
-
-    spellings = words.where("chunk IS NULL").select("range", "spellings", "n")
-    grams = spellings.mapInArrow(_grams_of, "range long, gram long, n long")
-    spelling = stored(fit_spelling(stored(grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams")), "spelling")
-    spelled = stored(spellings.groupBy("range").cogroup(
-        grams.select("range", "gram").join(spelling, "gram").groupBy("range")).applyInArrow(
-            _spell, "range long, p binary, known_p double"), "spelled")
-    known_p = spelled.agg(F.coalesce(F.sum("known_p"), F.lit(0.0))).head()[0]
-
-    answers = (words.select("range", "chunk", "places", "n", "after", "tables")
-               .unionByName(spelled.select("range", "p"), allowMissingColumns=True).groupBy("range")
-               .applyInArrow(_answer(_discount(once, twice), customers, distinct, known_p),
-                             "chunk long, range long, n binary, after binary, p binary"))
-    sums = chunks.select("chunk", "ids", "lengths", "sequence", "spellings").groupBy("chunk").cogroup(
+    word_ranges = WORD_RANGES + n_tokens // WORD_RANGE_TOKENS
+    found = stored(learned.groupBy("chunk").cogroup(pairs.groupBy("chunk")).applyInArrow(
+        _send_words(word_ranges), "chunk long, range long, spellings binary, n binary, after binary, tables binary")
+        .groupBy("range").applyInArrow(_total_words, from_arrow_schema(FIRST_WORDS)), "words")
+    total, distinct, once, twice = found.agg(*(
+        F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "known", "once", "twice"))).head()
+    word_discount = discount_of(once, twice)
+    words = found.where("chunk IS NULL").select(*WORDS.names)
+    asked = found.where("chunk IS NOT NULL").select("range", "chunk", "places")
+
+    spelled, root = _spelled(words, np.full(256, 1 / 256))
+    answers = _answers(words, asked, spelled, word_discount)
+    seats = stored(learned.groupBy("chunk").cogroup(
         answers.unionByName(pairs, allowMissingColumns=True).groupBy("chunk")).applyInArrow(
+        _seat_pairs(pair_discount, word_ranges),
+        "chunk long, range long, seats binary, sent_after binary, sent_customers binary"), "seats")
+    words = stored(words.select("range", "spellings", "n").unionByName(asked, allowMissingColumns=True)
+                   .unionByName(spelled.select("range", "p"), allowMissingColumns=True)
+                   .unionByName(seats.where("range IS NOT NULL").drop("seats"), allowMissingColumns=True)
+                   .groupBy("range").applyInArrow(_seat_words(word_discount, distinct), from_arrow_schema(WORDS)), "seated-words")
+
+    spelled, _ = _spelled(words, root)
+    answers = (_answers(words, asked, spelled, word_discount).unionByName(pairs, allowMissingColumns=True)
+               .unionByName(seats.where("range IS NULL").select("chunk", "seats"), allowMissingColumns=True))
+    sums = chunks.select("chunk", "ids", "lengths", "sequence", "spellings").groupBy("chunk").cogroup(
+        answers.groupBy("chunk")).applyInArrow(
         _adder(pair_discount, total, distinct),
         f"doc_id {id_type.simpleString()}, n_tokens long, n_known long, base_score double, score double")
     return sums.withColumn("train_tokens", F.lit(total).cast("long"))
@@ -352,9 +439,10 @@ def _adder(discount: float, total: int, distinct: int):
         p = _joined(answers, "p").view("<f4")[place].astype(np.float64)
         base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
         before = np.roll(sequence, 1)
-        seated = np.maximum((_joined(answers, "counts", 8) // 2).astype(np.int64) - discount, 0)[pair]
+        [tables] = [unpack_integers(row["seats"]) for row in answers if row["seats"] is not None]
+        seated = ((_joined(answers, "counts", 8) // 2).astype(np.int64) - discount * tables / SAMPLES)[pair]
         # Every training token is followed by one, so a word's count is also its restaurant's.
-        score = np.log10((seated + (STRENGTH + discount * after)[before] * p[sequence]) / (STRENGTH + n[before]))
+        score = np.log10((seated + (STRENGTH + discount * after / SAMPLES)[before] * p[sequence]) / (STRENGTH + n[before]))
         known, base, score = (np.add.reduceat(values, starts) for values in (
             (n > 0).astype(np.int64)[sequence], base[sequence], score))
         return pa.table([chunk["ids"].combine_chunks().flatten(), pa.array(lengths, pa.int64()), known, base, score],

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagpulse.llm.language_model import score_texts, spelling_grams, tokens
-from tagpulse.llm.pitman_yor import Hierarchy, root_probabilities
+from tagpulse.llm.pitman_yor import WEIGHED, Hierarchy, draw_tables, root_probabilities
 
 from .rows import ODD_TEXTS, frame, prose
 
@@ -56,3 +56,41 @@ def test_every_context_shares_out_a_probability_of_one():
     assert root.sum() == pytest.approx(1)
     found, _ = Hierarchy(asked, n, 3, root, 1).sample()
     assert found[asked >> np.uint64(8) == context >> np.uint64(8)].sum() == pytest.approx(1)
+
+
+@pytest.mark.parametrize("customers", [1, 2, 3, 7, WEIGHED, WEIGHED + 1])
+@pytest.mark.parametrize("opening", [0.2, 3.0, 40.0])
+def test_tables_follow_the_weights_of_all_ways_to_seat_the_customers(customers, opening):
+    discount, draws = 0.6, 20_000
+    ways = [1.0]  # by number of tables; scaled, as only ratios count
+    for n in range(customers):
+        more = [0.0] * (n + 2)
+        for tables, weight in enumerate(ways):
+            more[tables + 1] += weight * opening
+            more[tables] += weight * (n - discount * tables)
+        ways = [weight / sum(more) for weight in more]
+    mean = sum(tables * weight for tables, weight in enumerate(ways))
+    found = draw_tables(np.full(draws, customers), np.full(draws, opening), discount,
+                        np.random.default_rng(5).random((1, draws)))
+    assert found.min() >= 1 and found.max() <= customers
+    assert found.mean() == pytest.approx(mean, rel=0.05)
+
+
+def test_a_word_seen_more_often_after_the_same_words_is_likelier_after_a_new_one(spark):
+    """Its pairs have more customers, so more tables, each of which sends one to the restaurant of words."""
+    texts = [f"k{k} {word}" for k in range(10) for word, times in (("b", 100), ("c", 3)) for _ in range(times)]
+    rows = score_texts(frame(spark, [*texts, "new b", "new c"]), F.col("doc_id") >= len(texts)).collect()
+    often, seldom = (row.score for row in sorted(rows, key=lambda row: row.doc_id)[-2:])
+    assert often > seldom + 0.05
+
+
+def test_the_words_that_may_follow_share_out_a_probability_of_one(spark):
+    texts = ["a b a a b", "b b a", "a", "", "b a b", "a b"] * 5
+    words = ["", "a", "b", "new"]
+    asked = ["", *words[1:], *(f"{u} {w}" for u in words[1:] for w in words[1:])]
+    rows = score_texts(frame(spark, [*texts, *asked]), F.col("doc_id") >= len(texts)).collect()
+    p = {asked[row.doc_id - len(texts)]: 10 ** row.score for row in rows if row.doc_id >= len(texts)}
+    # The matrix of P(w | u), but for a scale of each word that leaves its eigenvalues: rows that sum to 1 have 1 as the largest.
+    steps = [[p[u] if not w else 1.0 if not u else p[f"{u} {w}"] / p[w] for w in words] for u in words]
+    steps[0][0] = p[""]
+    assert max(abs(np.linalg.eigvals(np.array(steps)))) == pytest.approx(1, abs=1e-5)
